@@ -2,7 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 BOX_SCORE_COUNTS = [
     "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "reb",
@@ -10,35 +24,42 @@ BOX_SCORE_COUNTS = [
 ]
 
 
-def schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+STRING, INT, BIGINT, FLOAT = StringType(), IntegerType(), LongType(), FloatType()
+DOUBLE, DATE, BOOL = DoubleType(), DateType(), BooleanType()
+ID = DecimalType(38, 0)
+TS_NTZ = TimestampNTZType()
+
+
+def schema(*columns: tuple[str, DataType]) -> StructType:
+    """A schema of nullable columns in the given order."""
+    return StructType([StructField(n, t, True) for n, t in columns])
 
 
 ACTOR_FILMS = schema(
-    "actor string, actorid string, film string, year int, votes int, "
-    "rating float, filmid string"
+    ("actor", STRING), ("actorid", STRING), ("film", STRING), ("year", INT),
+    ("votes", INT), ("rating", FLOAT), ("filmid", STRING),
 )
 GAMES = schema(
-    "game_id bigint, game_date_est date, season int, home_team_id bigint, "
-    "visitor_team_id bigint, pts_home int, pts_away int, home_team_wins int"
+    ("game_id", BIGINT), ("game_date_est", DATE), ("season", INT), ("home_team_id", BIGINT),
+    ("visitor_team_id", BIGINT), ("pts_home", INT), ("pts_away", INT), ("home_team_wins", INT),
 )
 GAME_DETAILS = schema(
-    "game_id bigint, team_id bigint, team_abbreviation string, player_id bigint, "
-    "player_name string, start_position string, comment string, min string, "
-    + ", ".join(f"`{c}` int" for c in BOX_SCORE_COUNTS)
+    ("game_id", BIGINT), ("team_id", BIGINT), ("team_abbreviation", STRING),
+    ("player_id", BIGINT), ("player_name", STRING), ("start_position", STRING),
+    ("comment", STRING), ("min", STRING), *[(c, INT) for c in BOX_SCORE_COUNTS],
 )
 TEAMS = schema(
-    "team_id bigint, abbreviation string, nickname string, city string, "
-    "arena string, yearfounded int"
+    ("team_id", BIGINT), ("abbreviation", STRING), ("nickname", STRING), ("city", STRING),
+    ("arena", STRING), ("yearfounded", INT),
 )
 DEVICES = schema(
-    "device_id decimal(38,0), browser_type string, browser_version_major int, "
-    "browser_version_minor int, browser_version_patch int, device_type string, "
-    "os_type string"
+    ("device_id", ID), ("browser_type", STRING), ("browser_version_major", INT),
+    ("browser_version_minor", INT), ("browser_version_patch", INT), ("device_type", STRING),
+    ("os_type", STRING),
 )
 WEB_EVENTS = schema(
-    "url string, referrer string, user_id decimal(38,0), device_id decimal(38,0), "
-    "host string, event_time string"
+    ("url", STRING), ("referrer", STRING), ("user_id", ID), ("device_id", ID),
+    ("host", STRING), ("event_time", STRING),
 )
 
 SOURCES = {
@@ -51,49 +72,47 @@ SOURCES = {
 }
 
 # Stored models.
-FILM_STATS = "struct<film:string,votes:int,rating:float,filmid:string>"
+FILM_STATS = StructType([StructField(c, t, True) for c, t in
+                         [("film", STRING), ("votes", INT), ("rating", FLOAT), ("filmid", STRING)]])
+DATES = ArrayType(DATE, True)
+COUNTS = ArrayType(BIGINT, True)
 ACTORS = schema(
-    f"actor string, actorid string, films array<{FILM_STATS}>, "
-    "quality_class string, is_active boolean, current_year int"
+    ("actor", STRING), ("actorid", STRING), ("films", ArrayType(FILM_STATS, True)),
+    ("quality_class", STRING), ("is_active", BOOL), ("current_year", INT),
 )
 ACTORS_HISTORY_SCD = schema(
-    "actor string, actorid string, quality_class string, is_active boolean, "
-    "start_year int, end_year int"
-)
-USERS_CUMULATED = schema(
-    "user_id decimal(38,0), dates_active array<date>, date date"
+    ("actor", STRING), ("actorid", STRING), ("quality_class", STRING), ("is_active", BOOL),
+    ("start_year", INT), ("end_year", INT),
 )
+USERS_CUMULATED = schema(("user_id", ID), ("dates_active", DATES), ("date", DATE))
 USER_DEVICES_CUMULATED = schema(
-    "user_id decimal(38,0), browser_type string, "
-    "device_activity_datelist array<date>, date date"
-)
-HOST_ACTIVITY_DATELIST = schema(
-    "host string, host_activity_datelist array<date>, date date"
+    ("user_id", ID), ("browser_type", STRING), ("device_activity_datelist", DATES),
+    ("date", DATE),
 )
+HOST_ACTIVITY_DATELIST = schema(("host", STRING), ("host_activity_datelist", DATES),
+                                ("date", DATE))
 USER_ARRAY_METRICS = schema(
-    "user_id decimal(38,0), month_start date, metric_name string, "
-    "metric_array array<bigint>"
+    ("user_id", ID), ("month_start", DATE), ("metric_name", STRING), ("metric_array", COUNTS),
 )
 HOST_ACTIVITY_REDUCED = schema(
-    "host string, month_start date, metric_name string, metric_array array<bigint>"
+    ("host", STRING), ("month_start", DATE), ("metric_name", STRING), ("metric_array", COUNTS),
 )
-VERTICES = schema("identifier string, type string, properties string")
+VERTICES = schema(("identifier", STRING), ("type", STRING), ("properties", STRING))
 EDGES = schema(
-    "subject_identifier string, subject_type string, object_identifier string, "
-    "object_type string, edge_type string, properties string"
+    ("subject_identifier", STRING), ("subject_type", STRING), ("object_identifier", STRING),
+    ("object_type", STRING), ("edge_type", STRING), ("properties", STRING),
 )
 FCT_GAME_DETAILS = schema(
-    "dim_game_id bigint, dim_game_date date, dim_season int, dim_team_id bigint, "
-    "dim_player_id bigint, dim_player_name string, dim_start_position string, "
-    "dim_is_playing_at_home boolean, dim_did_not_play boolean, "
-    "dim_did_not_dress boolean, dim_not_with_team boolean, m_minutes double, "
-    + ", ".join(
-        f"m_{'turnovers' if c == 'TO' else c} int" for c in BOX_SCORE_COUNTS
-    )
+    ("dim_game_id", BIGINT), ("dim_game_date", DATE), ("dim_season", INT),
+    ("dim_team_id", BIGINT), ("dim_player_id", BIGINT), ("dim_player_name", STRING),
+    ("dim_start_position", STRING), ("dim_is_playing_at_home", BOOL),
+    ("dim_did_not_play", BOOL), ("dim_did_not_dress", BOOL), ("dim_not_with_team", BOOL),
+    ("m_minutes", DOUBLE),
+    *[(f"m_{'turnovers' if c == 'TO' else c}", INT) for c in BOX_SCORE_COUNTS],
 )
 TYPED_WEB_EVENTS = schema(
-    "url string, referrer string, user_id decimal(38,0), device_id decimal(38,0), "
-    "host string, event_time timestamp_ntz, event_date date"
+    ("url", STRING), ("referrer", STRING), ("user_id", ID), ("device_id", ID),
+    ("host", STRING), ("event_time", TS_NTZ), ("event_date", DATE),
 )
 
 # Allowed values of the enumerated columns.

@@ -21,7 +21,9 @@ from cumulus.functions.time import local_timestamp, wall_clock_instant
 from cumulus.plans.web import USER_HITS
 from cumulus.session import new_run_dir
 from cumulus.sources.readers import stream_source
-from cumulus.sources.schemas import WEB_EVENTS, schema
+from cumulus.sources.schemas import (
+    BIGINT, COUNTS, DATE, DATES, ID, INT, STRING, TS_NTZ, WEB_EVENTS, schema,
+)
 from cumulus.tables import PartitionedTable, path_exists
 
 # Rows up to three days late must count; one more day of state is margin.
@@ -113,7 +115,7 @@ def stream_web_events_dedup(spark: SparkSession, folder: str, root: str | None =
 
 
 # -- host daily hits ------------------------------------------------------------
-HOST_DAILY_HITS = schema("host string, day date, hits bigint")
+HOST_DAILY_HITS = schema(("host", STRING), ("day", DATE), ("hits", BIGINT))
 
 
 def stream_host_daily_hits(spark: SparkSession, folder: str, root: str | None = None,
@@ -135,7 +137,7 @@ def stream_host_daily_hits(spark: SparkSession, folder: str, root: str | None =
 
 
 # -- user date list --------------------------------------------------------------
-USER_DATES = schema("user_id decimal(38,0), dates_active array<date>, bucket int")
+USER_DATES = schema(("user_id", ID), ("dates_active", DATES), ("bucket", INT))
 
 
 def _bucket(col: str) -> F.Column:
@@ -179,7 +181,7 @@ def stream_user_datelist(spark: SparkSession, folder: str, root: str | None = No
 
 # -- user metric arrays ----------------------------------------------------------
 USER_MONTH_ARRAYS = schema(
-    "user_id decimal(38,0), month_start date, metric_name string, metric_array array<bigint>"
+    ("user_id", ID), ("month_start", DATE), ("metric_name", STRING), ("metric_array", COUNTS),
 )
 
 
@@ -224,7 +226,7 @@ def stream_user_metric_array(spark: SparkSession, folder: str, root: str | None
 
 # -- hourly active users ---------------------------------------------------------
 HOURLY_USER_HITS = schema(
-    "host string, hour_start timestamp_ntz, user_id decimal(38,0), hits bigint, day date"
+    ("host", STRING), ("hour_start", TS_NTZ), ("user_id", ID), ("hits", BIGINT), ("day", DATE),
 )
 
 
