@@ -3,7 +3,9 @@
 Features come only from games dated strictly before the game being scored:
 the season-to-date win rate of both teams (overall and at home or away),
 their games played, and last season's final win rate.  A logistic regression
-is fitted on earlier seasons and scores later ones.
+is fitted on earlier seasons and scores later ones; its L2 strength is chosen
+on the last training seasons, so where records carry no signal it falls back
+to the home-win rate itself.
 """
 
 from __future__ import annotations
@@ -84,17 +86,57 @@ def game_features(games: DataFrame) -> DataFrame:
 FEATURES = ["rate_diff", "side_rate_diff", "last_season_diff", "min_games"]
 
 
+# L2 strengths tried, strongest first; the first is in effect the home-win rate alone.
+REG_GRID = [1e4, 1.0, 0.3, 0.1, 0.03]
+# A weaker fit must beat the stronger one on held-out seasons by this much log loss.
+MIN_GAIN = 0.002
+VALIDATION_SEASONS = 3
+
+
+def _pipeline(reg: float) -> Pipeline:
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
+                           elasticNetParam=0.0, maxIter=100),
+    ])
+
+
+def _probability(prob):
+    p = vector_to_array(prob)[1]
+    return F.least(F.greatest(p, F.lit(0.01)), F.lit(0.99))
+
+
+def _log_loss(model, data: DataFrame) -> float:
+    p = _probability(F.col("probability"))
+    loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
+    return model.transform(data).select(loss.alias("l")).agg(F.avg("l")).first()[0]
+
+
+def choose_regularization(train: DataFrame, last_season: int) -> float:
+    """Pick the L2 strength by fitting on earlier seasons and scoring later ones.
+
+    Weaker regularization is taken only when it lowers held-out log loss by
+    ``MIN_GAIN``, so without real signal the model stays at the base rate.
+    """
+    cut = last_season - VALIDATION_SEASONS
+    fit_part = train.where(F.col("season") <= cut)
+    held_out = train.where(F.col("season") > cut)
+    if fit_part.limit(1).count() == 0 or held_out.limit(1).count() == 0:
+        return REG_GRID[0]
+    best_reg, best_loss = None, None
+    for reg in REG_GRID:
+        loss = _log_loss(_pipeline(reg).fit(fit_part), held_out)
+        if best_loss is None or loss < best_loss - MIN_GAIN:
+            best_reg, best_loss = reg, loss
+    return best_reg
+
+
 def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on seasons 2003-2019, score labelled games of 2020-2022."""
     feats = game_features(read_source(spark, folder, "games")).where(F.col("label").isNotNull())
-    train = feats.where(F.col("season").between(*TRAIN_SEASONS))
+    train = feats.where(F.col("season").between(*TRAIN_SEASONS)).cache()
     score = feats.where(F.col("season").between(*SCORE_SEASONS))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05,
-                           elasticNetParam=0.0, maxIter=50),
-    ]).fit(train)
-    p = vector_to_array(F.col("probability"))[1]
+    model = _pipeline(choose_regularization(train, TRAIN_SEASONS[1])).fit(train)
     return model.transform(score).select(
-        "game_id", F.least(F.greatest(p, F.lit(0.01)), F.lit(0.99)).alias("home_win_probability")
+        "game_id", _probability(F.col("probability")).alias("home_win_probability")
     )
