@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,23 @@ def month_start(day: Column) -> Column:
 
 def days_between(later: Column, earlier: Column) -> Column:
     return F.datediff(later, earlier)
+
+
+def local_day_range(text: Column | str, start=None, end=None) -> Column:
+    """A text-range test implied by the day of a local event time lying in
+    ``[start, end]`` (either bound may be omitted).
+
+    A readable local event time starts with its ``YYYY-MM-DD`` day, and such
+    days order as text, so ``day >= start`` implies ``text >= 'start'`` and
+    ``day <= end`` implies ``text < 'end + 1 day'``.  Unlike the parsed day,
+    these comparisons reach the Parquet scan as pushed filters, where
+    row-group statistics skip data outside the range.  Use it together with
+    the exact test on the parsed day, never instead of it.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (c >= F.lit(start.isoformat()))
+    if end is not None:
+        cond = cond & (c < F.lit((end + dt.timedelta(days=1)).isoformat()))
+    return cond

@@ -54,31 +54,45 @@ def cumulate_datelist(
     return merged.select(*keys, new_list.alias(list_col), d.alias(date_col))
 
 
-def backfill_datelist(
-    activity: DataFrame,
+def active_days_per_key(
+    activity: DataFrame, keys: Sequence[str], through: dt.date, day: str = "day"
+) -> DataFrame:
+    """Per key: its distinct active days through ``through``, newest first.
+
+    ``activity`` holds ``(keys, day)`` rows, repeats allowed.  This is one
+    shuffle on the key: ``collect_set`` drops repeats inside each map task,
+    so a hot key sends at most one entry per day and task, and the result is
+    one short row per key (``_days`` and its first day ``_first``).
+    """
+    cond = F.col(day) <= F.lit(through)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return activity.where(cond).groupBy(*keys).agg(
+        F.sort_array(F.collect_set(day), asc=False).alias("_days"),
+        F.min(day).alias("_first"),
+    )
+
+
+def snapshots_from_days(
+    per_key: DataFrame,
     keys: Sequence[str],
     through: dt.date,
     list_col: str,
     date_col: str = "date",
     since: dt.date | None = None,
     latest_only: bool = False,
-    day: str = "day",
 ) -> DataFrame:
-    """Every daily snapshot from each key's first active day to ``through``.
+    """Daily snapshots through ``through`` from :func:`active_days_per_key` rows.
 
-    ``activity`` holds ``(keys, day)`` rows.  ``since`` limits the output to
-    snapshots on or after that day (used to resume a stopped backfill), and
-    ``latest_only`` returns just snapshot ``through``.  Per key the days are
-    reduced to one sorted array first, so a hot key costs one short row.
+    ``per_key`` may hold days after ``through``; each snapshot keeps only the
+    days up to its own date, so one ``per_key`` serves every chunk of a long
+    backfill.
     """
-    days = daily_activity(activity.where(F.col(day) <= F.lit(through)), keys, day)
-    per_key = days.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(day), asc=False).alias("_days"),
-        F.min(day).alias("_first"),
-    )
     t = F.lit(through)
     if latest_only:
-        snap_days = F.array(t)
+        snap_days = F.when(F.col("_first") <= t, F.array(t)).otherwise(
+            F.array().cast("array<date>")
+        )
     else:
         start = F.col("_first") if since is None else F.greatest(F.col("_first"), F.lit(since))
         snap_days = F.when(start <= t, F.sequence(start, t)).otherwise(
@@ -92,6 +106,27 @@ def backfill_datelist(
     )
 
 
+def backfill_datelist(
+    activity: DataFrame,
+    keys: Sequence[str],
+    through: dt.date,
+    list_col: str,
+    date_col: str = "date",
+    since: dt.date | None = None,
+    latest_only: bool = False,
+    day: str = "day",
+) -> DataFrame:
+    """Every daily snapshot from each key's first active day to ``through``.
+
+    ``activity`` holds ``(keys, day)`` rows.  ``since`` limits the output to
+    snapshots on or after that day (used to resume a stopped backfill), and
+    ``latest_only`` returns just snapshot ``through``.  Per key the days are
+    reduced to one sorted array first, so a hot key costs one short row.
+    """
+    per_key = active_days_per_key(activity, keys, through, day)
+    return snapshots_from_days(per_key, keys, through, list_col, date_col, since, latest_only)
+
+
 def datelist_bitmask(
     snapshot: DataFrame,
     keys: Sequence[str],

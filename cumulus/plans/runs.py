@@ -32,7 +32,7 @@ def daily_run(spark: SparkSession, folder: str, wh: Warehouse, day: dt.date) ->
     run also bootstraps an empty warehouse.  Returns one row per step with
     the stored row count of what it wrote.
     """
-    ev = W.events_with_day(spark, folder)
+    ev = W.events_between(spark, folder, end=day)
     devices = W.read_source(spark, folder, "devices")
     key = day.isoformat()
     out = []

@@ -13,14 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.time import event_day
+from cumulus.functions.time import event_day, local_day_range
 from cumulus.operators.activity import (
+    active_days_per_key,
     backfill_datelist,
     cohort_retention,
     cumulate_datelist,
     datelist_bitmask,
     daily_activity,
     rolling_active_counts,
+    snapshots_from_days,
 )
 from cumulus.operators.metrics import (
     array_length_profile,
@@ -31,7 +33,7 @@ from cumulus.operators.metrics import (
     update_metric_array,
 )
 from cumulus.plans.warehouse import Warehouse, dates_present, read_date_partition
-from cumulus.session import new_run_dir
+from cumulus.session import new_run_dir, shared_root
 from cumulus.sources.readers import read_source
 from cumulus.tables import PartitionedTable
 
@@ -49,30 +51,61 @@ def events_with_day(spark: SparkSession, folder: str) -> DataFrame:
     return ev.withColumn("day", event_day("event_time"))
 
 
+def events_between(
+    spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """:func:`events_with_day` limited to days in ``[start, end]``.
+
+    The range is also stated on the raw event-time text, which the Parquet
+    scan can use to skip row groups; the exact test on ``day`` follows.
+    """
+    ev = read_source(spark, folder, "web_events").where(local_day_range("event_time", start, end))
+    ev = ev.withColumn("day", event_day("event_time"))
+    cond = F.col("day").isNotNull()
+    if start is not None:
+        cond = cond & (F.col("day") >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col("day") <= F.lit(end))
+    return ev.where(cond)
+
+
+def active_rows(events: DataFrame, keys: list[str], start: dt.date = HISTORY_START) -> DataFrame:
+    """``(keys, day)`` of every request since ``start`` with a readable day and
+    no NULL key part.  Repeats stay: the consumers reduce them in their own
+    shuffle (with map-side partial aggregation) instead of a separate one.
+    """
+    cond = F.col("day") >= F.lit(start)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return events.where(cond).select(*keys, "day")
+
+
 def user_days(events: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
-    """Distinct (user_id, day) of signed-in requests since ``start``."""
-    return daily_activity(events.where(F.col("day") >= F.lit(start)), ["user_id"])
+    """(user_id, day) of signed-in requests since ``start``, one per request."""
+    return active_rows(events, ["user_id"], start)
 
 
 def user_browser_days(
     events: DataFrame, devices: DataFrame, start: dt.date = HISTORY_START
 ) -> DataFrame:
-    """Distinct (user_id, browser_type, day) through the device listing.
+    """(user_id, browser_type, day) through the device listing.
 
     Requests are reduced to distinct (user, device, day) before the join, so a
     hot user or device costs one row per day; a device listed with several
     browsers counts for each; unknown devices and NULL browsers drop out.
+    Two devices of one user with the same browser give repeated rows, which
+    the consumers reduce.
     """
     ev = daily_activity(events.where(F.col("day") >= F.lit(start)), ["user_id", "device_id"])
     dv = devices.where(
         F.col("device_id").isNotNull() & F.col("browser_type").isNotNull()
     ).select("device_id", "browser_type").distinct()
-    return ev.join(dv, "device_id").select("user_id", "browser_type", "day").distinct()
+    return ev.join(dv, "device_id").select("user_id", "browser_type", "day")
 
 
 def host_days(events: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
-    """Distinct (host, day) of all requests, anonymous ones included."""
-    return daily_activity(events.where(F.col("day") >= F.lit(start)), ["host"])
+    """(host, day) of all requests, anonymous ones included, one per request."""
+    return active_rows(events, ["host"], start)
 
 
 def user_daily_hits(events: DataFrame) -> DataFrame:
@@ -107,8 +140,9 @@ DATELISTS = {
 }
 
 
-def _activity(kind: str, spark: SparkSession, folder: str) -> DataFrame:
-    ev = events_with_day(spark, folder)
+def _activity(kind: str, spark: SparkSession, folder: str,
+              end: dt.date | None = None, start: dt.date = HISTORY_START) -> DataFrame:
+    ev = events_between(spark, folder, start, end)
     if kind == "user":
         return user_days(ev)
     if kind == "user_browser":
@@ -158,10 +192,17 @@ def datelist_backfill_job(
     """
     done = [d for d in dates_present(table) if d <= through]
     start = (done[-1] + dt.timedelta(days=1)) if done else history_start
+    if start > through:
+        return
+    per_key = active_days_per_key(activity, keys, through)
+    if (through - start).days >= chunk_days:
+        # Several chunks read the same key arrays: build them once, in the
+        # shared checkpoint folder, instead of scanning the events per chunk.
+        shared_root(per_key.sparkSession)
+        per_key = per_key.checkpoint(eager=True)
     while start <= through:
         stop = min(through, start + dt.timedelta(days=chunk_days - 1))
-        snaps = backfill_datelist(activity, keys, stop, list_col, since=start)
-        table.write(snaps)
+        table.write(snapshots_from_days(per_key, keys, stop, list_col, since=start))
         start = stop + dt.timedelta(days=1)
 
 
@@ -173,15 +214,17 @@ def _datelist_day(kind: str, spark, folder, day, warehouse):
     keys, list_col, table_name = DATELISTS[kind]
     wh = _warehouse(spark, f"{kind}_datelist_day", warehouse)
     table = getattr(wh, table_name)
-    activity = _activity(kind, spark, folder)
     if day > HISTORY_START:
-        datelist_backfill_job(table, activity, keys, list_col, day - dt.timedelta(days=1))
-    return datelist_step(table, activity, keys, list_col, day)
+        before = day - dt.timedelta(days=1)
+        datelist_backfill_job(table, _activity(kind, spark, folder, end=before), keys, list_col,
+                              before)
+    today = _activity(kind, spark, folder, start=day, end=day)
+    return datelist_step(table, today, keys, list_col, day)
 
 
 def _datelist_backfill(kind: str, spark, folder, through, latest_only, warehouse):
     keys, list_col, table_name = DATELISTS[kind]
-    activity = _activity(kind, spark, folder)
+    activity = _activity(kind, spark, folder, end=through)
     if latest_only:
         return backfill_datelist(activity, keys, through, list_col, latest_only=True)
     wh = _warehouse(spark, f"{kind}_datelist_backfill", warehouse)
@@ -245,14 +288,14 @@ def user_browser_bitmask(spark: SparkSession, folder: str,
 def active_user_counts(spark: SparkSession, folder: str, start: dt.date = HISTORY_START,
                        end: dt.date = SPAN_END) -> DataFrame:
     """Daily, weekly (7-day) and monthly (31-day) active users per day."""
-    days = user_days(events_with_day(spark, folder), start)
+    days = user_days(events_between(spark, folder, start, end), start)
     return rolling_active_counts(days, "user_id", start, end, {"dau": 1, "wau": 7, "mau": 31})
 
 
 def user_retention_by_cohort(spark: SparkSession, folder: str, start: dt.date = HISTORY_START,
                              end: dt.date = SPAN_END) -> DataFrame:
     """Users per first-active day and how many are active each later day."""
-    days = user_days(events_with_day(spark, folder), start)
+    days = user_days(events_between(spark, folder, start, end), start)
     return cohort_retention(days, "user_id", start, end)
 
 
@@ -304,25 +347,28 @@ def _metric_day(kind, spark, folder, day, warehouse):
     keys, metric, table_name, daily_fn = METRICS[kind]
     wh = _warehouse(spark, f"{kind}_metric_array_day", warehouse)
     table = getattr(wh, table_name)
-    daily = daily_fn(events_with_day(spark, folder))
     if day.day > 1:
-        metric_array_backfill_job(table, daily, keys, metric, day - dt.timedelta(days=1))
-    return metric_array_step(table, daily, keys, metric, day)
+        before = day - dt.timedelta(days=1)
+        metric_array_backfill_job(table, daily_fn(events_between(spark, folder, end=before)),
+                                  keys, metric, before)
+    today = daily_fn(events_between(spark, folder, start=day, end=day))
+    return metric_array_step(table, today, keys, metric, day)
 
 
 def metric_arrays(spark: SparkSession, folder: str, kind: str,
                   through: dt.date = SPAN_END) -> DataFrame:
     """Monthly arrays built in memory, for reports that read them."""
     keys, metric, _, daily_fn = METRICS[kind]
-    return backfill_metric_array(daily_fn(events_with_day(spark, folder)), keys, metric, through)
+    daily = daily_fn(events_between(spark, folder, end=through))
+    return backfill_metric_array(daily, keys, metric, through)
 
 
 def _metric_backfill(kind, spark, folder, through, warehouse):
     keys, metric, table_name, daily_fn = METRICS[kind]
     wh = _warehouse(spark, f"{kind}_metric_array_backfill", warehouse)
     table = getattr(wh, table_name)
-    metric_array_backfill_job(table, daily_fn(events_with_day(spark, folder)), keys, metric,
-                              through)
+    metric_array_backfill_job(table, daily_fn(events_between(spark, folder, end=through)), keys,
+                              metric, through)
     return table.read().where(F.col("month_start") <= F.lit(through))
 
 
@@ -377,7 +423,7 @@ def metric_array_daily_totals(spark: SparkSession, folder: str,
 def metric_array_reconcile(spark: SparkSession, folder: str, start: dt.date = HISTORY_START,
                            end: dt.date = SPAN_END) -> DataFrame:
     """User-days where the stored array slot and a direct count differ."""
-    ev = events_with_day(spark, folder)
+    ev = events_between(spark, folder, start, end)
     arrays = backfill_metric_array(user_daily_hits(ev), ["user_id"], USER_HITS, end)
     slots = arrays.select(
         "user_id", "month_start", F.posexplode("metric_array").alias("pos", "array_value")

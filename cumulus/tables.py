@@ -145,7 +145,12 @@ class PartitionedTable:
     # -- writing -------------------------------------------------------------
     def write(self, df: DataFrame) -> None:
         """Replace the partitions present in ``df`` after checking its keys."""
-        df = df.select(*[f.name for f in self.schema.fields])
+        # Rebalancing on the partition columns gives each partition a few
+        # right-sized files instead of one small file per task; adaptive
+        # execution splits a partition that is too large for one task.
+        df = df.select(*[f.name for f in self.schema.fields]).hint(
+            "rebalance", *self.partition_by
+        )
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         df.write.mode("overwrite").partitionBy(*self.partition_by).parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging)
