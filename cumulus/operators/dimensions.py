@@ -81,12 +81,17 @@ def cumulate_dimension(
     active_col: str = "is_active",
     period_col: str = "current_year",
     name_col: str = "actor",
+    bands: Sequence[tuple[str, float]] = QUALITY_BANDS,
+    default: str = QUALITY_DEFAULT,
+    since_active_col: str | None = None,
 ) -> DataFrame:
     """Snapshot ``period_value`` from the previous snapshot and one rollup period.
 
     New items go after old ones; the label comes from this period's mean, or
     is carried forward when that is NULL; ``is_active`` means the entity has
-    facts this period; entities never drop out.
+    facts this period; entities never drop out.  ``since_active_col``, when
+    given, counts the periods since the entity's last active one (0 when
+    active).
     """
     cur = rollup.select(
         key,
@@ -101,20 +106,34 @@ def cumulate_dimension(
             F.lit(None).cast(f"array<{_items_type(rollup)}>").alias(items_col),
             F.lit(None).cast("string").alias(label_col),
             F.lit(None).cast("string").alias(name_col),
+            F.lit(None).cast("int").alias("_prev_since"),
         )
     else:
-        prev = previous.select(key, items_col, label_col, name_col)
+        prev = previous.select(
+            key, items_col, label_col, name_col,
+            (F.col(since_active_col) if since_active_col else F.lit(None)).cast("int")
+            .alias("_prev_since"),
+        )
         merged = prev.join(cur, key, "full")
     empty = F.array().cast(f"array<{_items_type(rollup)}>")
+    extra = []
+    if since_active_col:
+        extra.append(
+            F.when(F.col("_seen").isNotNull(), F.lit(0))
+            .otherwise(F.col("_prev_since") + 1)
+            .cast("int")
+            .alias(since_active_col)
+        )
     return merged.select(
         F.coalesce("_cur_name", name_col).alias(name_col),
         key,
         F.concat(F.coalesce(items_col, empty), F.coalesce("_cur_items", empty)).alias(items_col),
-        F.when(F.col("_cur_mean").isNotNull(), classify_bands(F.col("_cur_mean")))
+        F.when(F.col("_cur_mean").isNotNull(), classify_bands(F.col("_cur_mean"), bands, default))
         .otherwise(F.col(label_col))
         .alias(label_col),
         F.coalesce(F.col("_seen"), F.lit(False)).alias(active_col),
         F.lit(period_value).cast("int").alias(period_col),
+        *extra,
     )
 
 
@@ -136,6 +155,9 @@ def backfill_dimension(
     active_col: str = "is_active",
     period_col: str = "current_year",
     name_col: str = "actor",
+    bands: Sequence[tuple[str, float]] = QUALITY_BANDS,
+    default: str = QUALITY_DEFAULT,
+    since_active_col: str | None = None,
 ) -> DataFrame:
     """Every snapshot from each entity's first period to ``through`` at once.
 
@@ -162,13 +184,17 @@ def backfill_dimension(
     )
     if since is not None:
         out = out.where(F.col(period_col) >= F.lit(since))
+    extra = []
+    if since_active_col:
+        extra.append((F.col(period_col) - F.col("_p")).cast("int").alias(since_active_col))
     return out.select(
         name_col,
         key,
         items_col,
-        classify_bands(F.col("_mean")).alias(label_col),
+        classify_bands(F.col("_mean"), bands, default).alias(label_col),
         (F.col(period_col) == F.col("_p")).alias(active_col),
         F.col(period_col).cast("int").alias(period_col),
+        *extra,
     )
 
 

@@ -72,4 +72,8 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        # Streaming deduplication and windowed counts keep days of keys in
+        # state; RocksDB keeps that state off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

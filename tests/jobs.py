@@ -1,9 +1,9 @@
 """Finding a job function by its name in the library modules."""
 
-from cumulus.plans import actors, approx, games, home_win, league_graph, quality, runs, web
+from cumulus.plans import actors, approx, games, home_win, league_graph, players, quality, runs, web
 from cumulus.streaming import web_streams
 
-MODULES = [web, actors, games, league_graph, quality, approx, home_win, runs, web_streams]
+MODULES = [web, actors, games, league_graph, quality, approx, home_win, players, runs, web_streams]
 
 
 def job(name):
