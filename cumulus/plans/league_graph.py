@@ -77,15 +77,30 @@ def plays_on_rows(details: DataFrame) -> DataFrame:
                  {"num_games": F.col("num_games")})
 
 
+def player_game_points(details: DataFrame) -> DataFrame:
+    """One ``(player_id, game_id, team_id, pts)`` row per player and game.
+
+    Of differing lines the lowest team id is kept, and of that team's lines
+    the greatest points (as in the fact table).  Two hash aggregations over
+    four columns, both with map-side partial aggregation: the scan reads only
+    those columns and repeated lines are folded before they move.
+    """
+    per_team = details.groupBy("player_id", "game_id", "team_id").agg(F.max("pts").alias("pts"))
+    return per_team.groupBy("player_id", "game_id").agg(
+        F.min("team_id").alias("team_id"), F.min_by("pts", "team_id").alias("pts")
+    )
+
+
 def player_pairs(details: DataFrame, same_team: bool) -> DataFrame:
     """Ordered pairs of distinct players in common games, with games and points.
 
     Lines are first cut to one per (player, game).  Teammates join on
-    (game, team); opponents join on game with different teams.  Only the
-    players of one game meet in a task, so the work is bounded by roster
-    sizes, and the aggregation folds repeated meetings into one edge.
+    (game, team); opponents join on game with different teams.  The pairs are
+    the requested output, not a step towards it: only the players of one game
+    meet in a task, and the count and sums are folded partially right after
+    the join, so repeated meetings move as one row per task.
     """
-    lines = player_game_lines(details).select("player_id", "game_id", "team_id", "pts")
+    lines = player_game_points(details)
     a = lines.select(*[F.col(c).alias(f"a_{c}") for c in lines.columns])
     b = lines.select(*[F.col(c).alias(f"b_{c}") for c in lines.columns])
     cond = (F.col("a_game_id") == F.col("b_game_id")) & (F.col("a_player_id") != F.col("b_player_id"))

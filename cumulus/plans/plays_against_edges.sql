@@ -1,7 +1,11 @@
 -- Opponent edges in both directions with games and points.
-WITH pg AS (
-    SELECT * FROM game_details
-    QUALIFY row_number() OVER (PARTITION BY player_id, game_id ORDER BY team_id ASC NULLS LAST, team_abbreviation ASC NULLS LAST, player_name ASC NULLS LAST, start_position ASC NULLS LAST, comment ASC NULLS LAST, min ASC NULLS LAST, fgm ASC NULLS LAST, fga ASC NULLS LAST, fg3m ASC NULLS LAST, fg3a ASC NULLS LAST, ftm ASC NULLS LAST, fta ASC NULLS LAST, oreb ASC NULLS LAST, dreb ASC NULLS LAST, reb ASC NULLS LAST, ast ASC NULLS LAST, stl ASC NULLS LAST, blk ASC NULLS LAST, "TO" ASC NULLS LAST, pf ASC NULLS LAST, pts ASC NULLS LAST, plus_minus ASC NULLS LAST) = 1
+WITH per_team AS (
+    SELECT player_id, game_id, team_id, max(pts) AS pts
+    FROM game_details
+    GROUP BY player_id, game_id, team_id
+), pg AS (
+    SELECT * FROM per_team
+    QUALIFY row_number() OVER (PARTITION BY player_id, game_id ORDER BY team_id ASC NULLS LAST) = 1
 )
 SELECT CAST(a.player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
        CAST(b.player_id AS VARCHAR) AS object_identifier, 'player' AS object_type,
