@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,18 @@ def upsert_partitions(table: PartitionedTable, updates: DataFrame, keys: list[st
     ``merge(old, new)`` combines a stored row with its update (both present);
     by default the update wins.  Only touched partitions are read and
     rewritten; the set of touched partitions is small by construction
-    (months, days or hash buckets).
+    (months, days or hash buckets).  ``updates`` is used twice (to find the
+    touched partitions, then to write them), so it is persisted for the call
+    instead of running the micro-batch plan again.
     """
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _upsert(table, updates, keys, merge)
+    finally:
+        updates.unpersist()
+
+
+def _upsert(table: PartitionedTable, updates: DataFrame, keys: list[str], merge) -> None:
     parts = [r.asDict() for r in updates.select(*table.partition_by).distinct().collect()]
     existing = None
     for p in parts:
