@@ -91,14 +91,18 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-7,
     max_rounds: int = 500,
+    check_every: int = 4,
 ) -> DataFrame:
     """Stationary PageRank of a directed unweighted graph, summing to 1.
 
-    Teleport is uniform; a node without out-links spreads its score over all
-    nodes.  Iterates until the largest change of any rank is below ``tol``
-    times the uniform rank.  Each round is one join of the links with the
-    ranks and one aggregation; the total mass of link-less nodes comes back
-    to the driver as one number per round.
+    Teleport is uniform and a node without out-links spreads its score over
+    all nodes.  With both spreads uniform, the rank vector is proportional to
+    the fixed point of ``x = (1 - d) / n + d * P'x``, where ``P'`` leaves out
+    the link-less nodes; so each round is one join of the links with the
+    scores and one aggregation, with no global sum inside the round, and the
+    scores are normalised once at the end.  Every ``check_every`` rounds the
+    largest change is compared with ``tol`` times the mean score (one number
+    reaches the Spark driver); each round is checkpointed.
     """
     spark = nodes.sparkSession
     nodes = _cut(nodes.select(F.col(node).alias("n")).distinct())
@@ -108,32 +112,28 @@ def pagerank(
     links = links.select(F.col(src).alias("s"), F.col(dst).alias("d")).where("s != d").distinct()
     deg = links.groupBy("s").agg(F.count(F.lit(1)).alias("deg"))
     links = _cut(links.join(deg, "s"))
-    ranks = _cut(nodes.select("n", F.lit(1.0 / n).alias("r")).join(
-        deg.withColumnRenamed("s", "n"), "n", "left"
-    ))
-    dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    base = (1.0 - damping) / n
+    ranks = _cut(nodes.select("n", F.lit(1.0 / n).alias("r")))
+    for i in range(1, max_rounds + 1):
         contrib = (
             links.join(ranks.select(F.col("n").alias("s"), "r"), "s")
             .groupBy("d")
             .agg(F.sum(F.col("r") / F.col("deg")).alias("c"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib.withColumnRenamed("d", "n"), "n", "left").select(
+        new = _cut(ranks.join(contrib.withColumnRenamed("d", "n"), "n", "left").select(
             "n",
-            "deg",
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r"),
             F.col("r").alias("_old"),
-        )
-        new = _cut(new)
-        stats = new.agg(
-            F.max(F.abs(F.col("r") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(F.col("deg").isNull(), F.col("r")).otherwise(0.0)).alias("dangling"),
-        ).first()
+        ))
         ranks = new.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol / n:
-            break
+        if i % check_every == 0 or i == max_rounds:
+            stats = new.agg(
+                F.max(F.abs(F.col("r") - F.col("_old"))).alias("delta"),
+                F.sum("r").alias("total"),
+            ).first()
+            if stats["delta"] < tol * stats["total"] / n:
+                break
     else:
         raise RuntimeError("pagerank did not converge")
-    return ranks.select(F.col("n").alias(node), F.col("r").alias("rank"))
+    total = ranks.agg(F.sum("r")).first()[0]
+    return ranks.select(F.col("n").alias(node), (F.col("r") / F.lit(total)).alias("rank"))
