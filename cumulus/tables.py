@@ -214,6 +214,8 @@ class VersionedTable:
         versions = self._versions()
         v = (versions[-1] + 1) if versions else 1
         target = f"{self.path}/version={v:06d}"
+        if self.partition_by:
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
