@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.json import json_object
+from cumulus.session import shared_root
 
 
 def vertices(df: DataFrame, identifier: Column, vtype: str, properties: Mapping[str, Column]) -> DataFrame:
@@ -49,37 +50,50 @@ def vertex_type_counts(vs: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    shared_root(df.sparkSession)  # names the folder that checkpoints go to
     return df.checkpoint(eager=True)
 
 
-def connected_components(links: DataFrame, node: str, group: str, max_rounds: int = 200) -> DataFrame:
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Components of nodes joined by links, as ``(node, component_id)``.
+
+    ``component_id`` is the smallest node of the component; only nodes with a
+    link to another node are returned.  Each round hangs the larger neighbours
+    of every node on its smallest neighbour, then the smaller ones likewise.
+    That contracts long chains, so the rounds grow with the logarithm of their
+    length, and it ends when every node hangs on its component's smallest.
+    """
+    edges = links.select(F.greatest(a, b).alias("v"), F.least(a, b).alias("u")).where("v != u").distinct()
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
+        least = both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("v", "m").alias("m"))
+        larger = both.join(least, "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("u")).distinct()
+        least = larger.groupBy("v").agg(F.min("u").alias("m"))
+        smaller = larger.join(least, "v").where("u != m").select(F.col("u").alias("v"), F.col("m").alias("u"))
+        edges = _cut(smaller.unionByName(least.withColumnRenamed("m", "u")).distinct())
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(20,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = edges.select(F.col("u").alias("node")).distinct()
+    return edges.select(F.col("v").alias("node"), F.col("u").alias("component_id")).unionByName(
+        roots.select("node", F.col("node").alias("component_id")))
+
+
+def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
     """Components of nodes joined through shared groups (a bipartite graph).
 
     ``links`` holds ``(node, group)`` pairs; two nodes are connected when they
-    share a group.  Each round every group takes the smallest label of its
-    nodes and every node the smallest label of its groups; labels start as
-    the node ids and stop changing after about the graph's diameter in rounds.
-    No pair of nodes is ever materialised.  Returns ``(node, component_id)``
-    with the smallest node id of the component.
+    share a group.  Every node is linked to the smallest node of each of its
+    groups, so no pair of other nodes is ever materialised.  Returns
+    ``(node, component_id)`` with the smallest node id of the component.
     """
-    links = _cut(links.select(node, group).distinct())
-    labels = _cut(links.select(node).distinct().select(node, F.col(node).alias("label")))
-    for _ in range(max_rounds):
-        group_label = links.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
-        proposed = links.join(group_label, group).groupBy(node).agg(F.min("glabel").alias("nlabel"))
-        new = labels.join(proposed, node, "left").select(
-            node,
-            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-            (F.coalesce("nlabel", "label") < F.col("label")).alias("_moved"),
-        )
-        new = _cut(new)
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(node, F.col("label").alias("component_id"))
+    links = links.select(node, group).where(F.col(node).isNotNull()).distinct()
+    hubs = links.groupBy(group).agg(F.min(node).alias("_hub"))
+    found = linked_components(links.join(hubs, group), node, "_hub").withColumnRenamed("node", node)
+    return links.select(node).distinct().join(found, node, "left").select(
+        node, F.coalesce("component_id", node).alias("component_id"))
 
 
 def pagerank(
