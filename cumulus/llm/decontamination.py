@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cumulus.llm.words import PLAIN, WORD_BASE, Words, find_words, mix, pieces, text_bytes
 
@@ -144,7 +145,7 @@ def benchmark_leaks(
                 ], names)
 
         names = kinds.columns
-        item_type = pa.array(block.ids).type
+        item_type = to_arrow_type(items.schema[item_id].dataType)
         out = out.unionByName(docs.mapInArrow(run, kinds.schema))
     return out
 
