@@ -10,6 +10,7 @@ algorithms run one small Spark job per round and cut the lineage with
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,7 +105,6 @@ def pagerank(
     dst: str = "dst",
     damping: float = 0.85,
     tol: float = 1e-7,
-    max_rounds: int = 500,
     check_every: int = 4,
 ) -> DataFrame:
     """Stationary PageRank of a directed unweighted graph, summing to 1.
@@ -128,7 +128,7 @@ def pagerank(
     links = _cut(links.join(deg, "s"))
     base = (1.0 - damping) / n
     ranks = _cut(nodes.select("n", F.lit(1.0 / n).alias("r")))
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         contrib = (
             links.join(ranks.select(F.col("n").alias("s"), "r"), "s")
             .groupBy("d")
@@ -140,14 +140,12 @@ def pagerank(
             F.col("r").alias("_old"),
         ))
         ranks = new.drop("_old")
-        if i % check_every == 0 or i == max_rounds:
+        if i % check_every == 0:
             stats = new.agg(
                 F.max(F.abs(F.col("r") - F.col("_old"))).alias("delta"),
                 F.sum("r").alias("total"),
             ).first()
             if stats["delta"] < tol * stats["total"] / n:
                 break
-    else:
-        raise RuntimeError("pagerank did not converge")
     total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select(F.col("n").alias(node), (F.col("r") / F.lit(total)).alias("rank"))

@@ -54,22 +54,16 @@ def year_step(previous: DataFrame | None, facts: DataFrame, year: int) -> DataFr
 
 
 # -- stored-table jobs --------------------------------------------------------
-def backfill_job(table: PartitionedTable, facts: DataFrame, through: int,
-                 chunk_years: int = 26) -> None:
-    """Write yearly partitions through ``through``, resuming after the last stored year.
-
-    Years are written ``chunk_years`` at a time; each partition is published
-    whole, so a stopped run resumes from the year after the newest one.
-    """
-    done = [y for y in years_present(table) if y <= through]
-    first = facts.agg(F.min("year")).first()[0]
-    if first is None:
+def backfill_job(table: PartitionedTable, facts: DataFrame, through: int) -> None:
+    """Write yearly partitions through ``through`` from the first year that is missing."""
+    done = set(years_present(table))
+    start = facts.agg(F.min("year")).first()[0]
+    if start is None:
         return
-    start = (done[-1] + 1) if done else first
-    while start <= through:
-        stop = min(through, start + chunk_years - 1)
-        table.write(snapshots(facts, stop, since=start))
-        start = stop + 1
+    while start in done:
+        start += 1
+    if start <= through:
+        table.write(snapshots(facts, through, since=start))
 
 
 def step_job(table: PartitionedTable, facts: DataFrame, year: int,
@@ -85,7 +79,8 @@ def step_job(table: PartitionedTable, facts: DataFrame, year: int,
     else:
         raise FileNotFoundError(f"snapshot {year - 1} missing in {table.path}")
     table.write(year_step(previous, facts, year))
-    return table.read_partition(current_year=year)
+    # Before the first credit a snapshot has no rows, and so no partition.
+    return table.read().where(F.col("current_year") == year)
 
 
 def history_job(history: VersionedTable, snaps: DataFrame, through: int) -> DataFrame:
@@ -95,9 +90,19 @@ def history_job(history: VersionedTable, snaps: DataFrame, through: int) -> Data
 
 
 def history_extend_job(history: VersionedTable, table: PartitionedTable, year: int) -> DataFrame:
-    """Extend the stored history by stored snapshot ``year``; replace it atomically."""
+    """Extend the stored history by stored snapshot ``year``; replace it atomically.
+
+    The history must end with the year before.  One that already ends with
+    ``year`` is first taken back by that year, so a rerun gives the same rows.
+    """
     snap = table.read_partition(current_year=year)
-    history.replace(scd2_extend(history.read(), snap, "actorid", year, TRACKED))
+    old = history.read()
+    last = old.agg(F.max("end_year")).first()[0]
+    if last == year:
+        old = old.where(F.col("start_year") < year).withColumn("end_year", F.least("end_year", F.lit(year - 1)))
+    elif last is not None and last != year - 1:
+        raise ValueError(f"the stored history ends with {last}, not {year - 1}")
+    history.replace(scd2_extend(old, snap, "actorid", year, TRACKED))
     return history.read()
 
 

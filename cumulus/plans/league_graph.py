@@ -4,6 +4,7 @@ plays_on, shares_team and plays_against edges; components and PageRank.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from cumulus.plans.warehouse import Warehouse
 from cumulus.session import new_run_dir
 from cumulus.sources.readers import read_source
 from cumulus.sources.schemas import EDGE_TYPES, VERTEX_TYPES
-from cumulus.tables import KeyViolation, assert_keys
+from cumulus.tables import AppendTable, KeyViolation, assert_keys
 
 EDGE_KEY = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
 
@@ -124,24 +125,32 @@ def pair_edge_rows(details: DataFrame, same_team: bool) -> DataFrame:
 
 
 # -- stored writes --------------------------------------------------------------
+def _append(table: AppendTable, rows: DataFrame, kind: str, kinds: list[str], keys: list[str]) -> DataFrame:
+    """Check the keys and the type of new rows, append them, and return them as stored.
+
+    The rows are computed once and kept for the check and the write; the
+    table is then read back for their types only.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        types = [r[0] for r in rows.select(kind).distinct().collect()]
+        if not set(types) <= set(kinds):
+            raise KeyViolation(f"{kind} outside {kinds}: {types}")
+        assert_keys(rows.unionByName(table.read().where(F.col(kind).isin(types))), keys, table.path)
+        table.append(rows)
+    finally:
+        rows.unpersist()
+    return table.read().where(F.col(kind).isin(types))
+
+
 def append_vertices(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Check (identifier, type) and the type domain, then append to ``vertices``."""
-    bad_type = rows.where(~F.col("type").isin(VERTEX_TYPES)).limit(1).count()
-    if bad_type:
-        raise KeyViolation("vertex type outside player, team, game")
-    assert_keys(rows.unionByName(wh.vertices.read()), ["identifier", "type"], "vertices")
-    wh.vertices.append(rows)
-    return wh.vertices.read()
+    """Append vertices after checking (identifier, type); returns those of their types."""
+    return _append(wh.vertices, rows, "type", VERTEX_TYPES, ["identifier", "type"])
 
 
 def append_edges(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Check the five key columns and the edge type, then append to ``edges``."""
-    bad_type = rows.where(~F.col("edge_type").isin(EDGE_TYPES)).limit(1).count()
-    if bad_type:
-        raise KeyViolation("edge type outside the declared ones")
-    assert_keys(rows.unionByName(wh.edges.read()), EDGE_KEY, "edges")
-    wh.edges.append(rows)
-    return wh.edges.read()
+    """Append edges after checking the five key columns; returns those of their types."""
+    return _append(wh.edges, rows, "edge_type", EDGE_TYPES, EDGE_KEY)
 
 
 def game_vertices(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -206,12 +215,18 @@ def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """PageRank over the opponent graph (one link per ordered pair of opponents)."""
-    d = read_source(spark, folder, "game_details")
-    pairs = player_pairs(d, same_team=False).select(
-        F.col("a_player_id").alias("src"), F.col("b_player_id").alias("dst"))
-    nodes = d.select(F.col("player_id").alias("node")).where(F.col("node").isNotNull())
-    return pagerank(nodes, pairs, "node").select(
+    """PageRank over the opponent graph (one link per ordered pair of opponents).
+
+    A player listed for both teams of a game faced the players of either.
+    """
+    d = read_source(spark, folder, "game_details").where("player_id is not null")
+    sides = d.select("game_id", "team_id", "player_id").distinct()
+    faced = sides.select("game_id", F.col("team_id").alias("_other"), F.col("player_id").alias("dst"))
+    pairs = (
+        sides.withColumnRenamed("player_id", "src").join(faced, "game_id")
+        .where("team_id != _other and src != dst").select("src", "dst").distinct()
+    )
+    return pagerank(d.select(F.col("player_id").alias("node")), pairs, "node").select(
         F.col("node").alias("player_id"), F.col("rank").cast("double"))
 
 
@@ -223,7 +238,8 @@ def graph_edge_integrity(spark: SparkSession, folder: str) -> DataFrame:
                                               F.lit(True).alias("_game"))
     player_ids = player_vertex_rows(details).select(
         F.col("identifier").alias("subject_identifier"), F.lit(True).alias("_player"))
-    e = plays_in_rows(details).select("subject_identifier", "object_identifier")
+    e = details.select(F.col("player_id").cast("string").alias("subject_identifier"),
+                       F.col("game_id").cast("string").alias("object_identifier")).distinct()
     j = e.join(game_ids, "object_identifier", "left").join(player_ids, "subject_identifier", "left")
     missing = (
         F.when(F.col("_game").isNull() & F.col("_player").isNull(), F.lit("both"))

@@ -32,37 +32,30 @@ def daily_run(spark: SparkSession, folder: str, wh: Warehouse, day: dt.date) ->
     run also bootstraps an empty warehouse.  Returns one row per step with
     the stored row count of what it wrote.
     """
-    ev = W.events_between(spark, folder, end=day)
-    devices = W.read_source(spark, folder, "devices")
-    key = day.isoformat()
+    key, yesterday = day.isoformat(), day - dt.timedelta(days=1)
     out = []
-    lists = {
-        "user": W.user_days(ev),
-        "user_browser": W.user_browser_days(ev, devices),
-        "host": W.host_days(ev),
-    }
-    for kind, activity in lists.items():
-        keys, list_col, table_name = W.DATELISTS[kind]
+    for kind, (keys, list_col, table_name) in W.DATELISTS.items():
         table = getattr(wh, table_name)
-        step = f"{table_name}"
-        if not wh.step_done("daily", key, step):
-            if day > W.HISTORY_START:
-                W.datelist_backfill_job(table, activity, keys, list_col, day - dt.timedelta(days=1))
-            W.datelist_step(table, activity, keys, list_col, day)
-            wh.mark_step("daily", key, step)
-        out.append(("daily", step, key, table.read_partition(date=key).count()))
+        if not wh.step_done("daily", key, table_name):
+            if day > W.HISTORY_START and not table.has_partition(date=yesterday.isoformat()):
+                W.datelist_backfill_job(table, W._activity(kind, spark, folder, end=yesterday), keys, list_col, yesterday)
+            W.datelist_step(table, W._activity(kind, spark, folder, start=day, end=day), keys, list_col, day)
+            wh.mark_step("daily", key, table_name)
+        out.append(("daily", table_name, key, table.read_partition(date=key).count()))
     for kind in ("user", "host"):
         keys, metric, table_name, daily_fn = W.METRICS[kind]
         table = getattr(wh, table_name)
-        daily = daily_fn(ev)
+        month = day.replace(day=1)
         if not wh.step_done("daily", key, table_name):
-            if day.day > 1:
-                W.metric_array_backfill_job(table, daily, keys, metric, day - dt.timedelta(days=1))
-            W.metric_array_step(table, daily, keys, metric, day)
+            stored = W.stored_days(table, metric)
+            last = stored.get(yesterday.replace(day=1), 0)
+            if last < yesterday.day:
+                W.metric_array_backfill_job(
+                    table, daily_fn(W.events_between(spark, folder, end=yesterday)), keys, metric, yesterday)
+            W.metric_array_step(table, daily_fn(W.events_between(spark, folder, day, day)), keys, metric, day)
             wh.mark_step("daily", key, table_name)
-        month = dt.date(day.year, day.month, 1).isoformat()
         out.append(("daily", table_name, key,
-                    table.read_partition(month_start=month, metric_name=metric).count()))
+                    table.read_partition(month_start=month.isoformat(), metric_name=metric).count()))
     return _summary(spark, out)
 
 

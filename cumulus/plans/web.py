@@ -8,6 +8,7 @@ writes a stored table under a warehouse folder and returns what it wrote.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from cumulus.operators.metrics import (
     update_metric_array,
 )
 from cumulus.plans.warehouse import Warehouse, dates_present, read_date_partition
-from cumulus.session import new_run_dir, shared_root
+from cumulus.session import new_run_dir
 from cumulus.sources.readers import read_source
 from cumulus.tables import PartitionedTable
 
@@ -42,6 +43,7 @@ SPAN_END = dt.date(2023, 2, 28)
 DEFAULT_DAY = dt.date(2023, 1, 31)
 USER_HITS = "site_hits"
 HOST_HITS = "num_host_hits"
+HOST_VISITORS = "num_visitors"
 
 
 # -- inputs -------------------------------------------------------------------
@@ -121,8 +123,8 @@ def deduplicated_signed_in(events: DataFrame) -> DataFrame:
     """
     return (
         events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "device_id", "event_time")
-        .agg(F.min("host").alias("host"), F.min("day").alias("day"))
+        .groupBy("user_id", "device_id", "event_time", "day")
+        .agg(F.min("host").alias("host"))
     )
 
 
@@ -131,6 +133,12 @@ def host_daily_hits(events: DataFrame) -> DataFrame:
     return daily_counts(deduplicated_signed_in(events), ["host"])
 
 
+def host_visitors_per_day(events: DataFrame) -> DataFrame:
+    """(host, day, value): distinct signed-in users per host and day."""
+    users = events.where(F.col("user_id").isNotNull()).select("host", "day", "user_id").distinct()
+    return daily_counts(users, ["host"])
+
+
 # -- date lists ---------------------------------------------------------------
 DATELISTS = {
     "user": (["user_id"], "dates_active", "users_cumulated"),
@@ -181,29 +189,20 @@ def datelist_backfill_job(
     keys: list[str],
     list_col: str,
     through: dt.date,
-    chunk_days: int = 31,
     history_start: dt.date = HISTORY_START,
 ) -> None:
-    """Write every snapshot through ``through``, resuming after the last day stored.
+    """Write every snapshot through ``through`` from the first day that is missing.
 
-    Snapshots are written ``chunk_days`` partitions per job; each partition is
-    published whole, so after a stop the next run starts from the day after
-    the newest complete one and gives the same rows.
+    A stop can leave holes between stored days, so resuming at the first one
+    gives the same table as an unbroken run.
     """
-    done = [d for d in dates_present(table) if d <= through]
-    start = (done[-1] + dt.timedelta(days=1)) if done else history_start
-    if start > through:
-        return
-    per_key = active_days_per_key(activity, keys, through)
-    if (through - start).days >= chunk_days:
-        # Several chunks read the same key arrays: build them once, in the
-        # shared checkpoint folder, instead of scanning the events per chunk.
-        shared_root(per_key.sparkSession)
-        per_key = per_key.checkpoint(eager=True)
-    while start <= through:
-        stop = min(through, start + dt.timedelta(days=chunk_days - 1))
-        table.write(snapshots_from_days(per_key, keys, stop, list_col, since=start))
-        start = stop + dt.timedelta(days=1)
+    done = set(dates_present(table))
+    start = history_start
+    while start in done:
+        start += dt.timedelta(days=1)
+    if start <= through:
+        per_key = active_days_per_key(activity, keys, through)
+        table.write(snapshots_from_days(per_key, keys, through, list_col, since=start))
 
 
 def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> Warehouse:
@@ -214,7 +213,7 @@ def _datelist_day(kind: str, spark, folder, day, warehouse):
     keys, list_col, table_name = DATELISTS[kind]
     wh = _warehouse(spark, f"{kind}_datelist_day", warehouse)
     table = getattr(wh, table_name)
-    if day > HISTORY_START:
+    if warehouse is None and day > HISTORY_START:
         before = day - dt.timedelta(days=1)
         datelist_backfill_job(table, _activity(kind, spark, folder, end=before), keys, list_col,
                               before)
@@ -303,6 +302,7 @@ def user_retention_by_cohort(spark: SparkSession, folder: str, start: dt.date =
 METRICS = {
     "user": (["user_id"], USER_HITS, "array_metrics", user_daily_hits),
     "host": (["host"], HOST_HITS, "host_activity_reduced", host_daily_hits),
+    "visitor": (["host"], HOST_VISITORS, "host_activity_reduced", host_visitors_per_day),
 }
 
 
@@ -326,6 +326,13 @@ def metric_array_step(
     return table.read_partition(**part)
 
 
+def stored_days(table: PartitionedTable, metric_name: str) -> dict[dt.date, int]:
+    """Days that the stored arrays of a metric hold, by month."""
+    rows = table.read().where(F.col("metric_name") == metric_name).groupBy("month_start").agg(
+        F.min(F.size("metric_array")).alias("days"))
+    return {r["month_start"]: r["days"] for r in rows.collect()}
+
+
 def metric_array_backfill_job(
     table: PartitionedTable,
     daily: DataFrame,
@@ -333,26 +340,43 @@ def metric_array_backfill_job(
     metric_name: str,
     through: dt.date,
 ) -> None:
-    """Write whole months through ``through``, resuming at the newest stored month.
+    """Write every month through ``through`` whose arrays of this metric end too early.
 
-    Months before the newest stored one are complete and kept; the newest may
-    have been cut at an earlier day, so it and later months are rebuilt.
+    Complete months are kept as they are, so no stored array gets shorter.
     """
-    months = sorted(dt.date.fromisoformat(v) for v in table.partition_values())
-    since = months[-1] if months else None
-    table.write(backfill_metric_array(daily, keys, metric_name, through, since_month=since))
+    def ends(month: dt.date) -> int:
+        this = (month.year, month.month) == (through.year, through.month)
+        return through.day if this else calendar.monthrange(month.year, month.month)[1]
+
+    complete = [m for m, n in stored_days(table, metric_name).items() if n >= ends(m)]
+    open_days = daily.where(~F.trunc("day", "month").isin(complete)) if complete else daily
+    table.write(backfill_metric_array(open_days, keys, metric_name, through))
+
+
+def arrays_through(table: PartitionedTable, metric_name: str, through: dt.date,
+                   since: dt.date | None = None) -> DataFrame:
+    """Stored arrays of a metric as they stood on ``through``; later slots are left out."""
+    month = dt.date(through.year, through.month, 1)
+    rows = table.read().where((F.col("metric_name") == metric_name) & (F.col("month_start") <= F.lit(month)))
+    if since is not None:
+        rows = rows.where(F.col("month_start") >= F.lit(since))
+    cut = F.when(F.col("month_start") == F.lit(month), F.slice("metric_array", 1, through.day)).otherwise(
+        F.col("metric_array"))
+    return rows.withColumn("metric_array", cut).where(F.exists("metric_array", lambda x: x > 0))
 
 
 def _metric_day(kind, spark, folder, day, warehouse):
     keys, metric, table_name, daily_fn = METRICS[kind]
     wh = _warehouse(spark, f"{kind}_metric_array_day", warehouse)
     table = getattr(wh, table_name)
-    if day.day > 1:
+    month = day.replace(day=1)
+    if warehouse is None and day.day > 1:
         before = day - dt.timedelta(days=1)
-        metric_array_backfill_job(table, daily_fn(events_between(spark, folder, end=before)),
+        metric_array_backfill_job(table, daily_fn(events_between(spark, folder, month, before)),
                                   keys, metric, before)
     today = daily_fn(events_between(spark, folder, start=day, end=day))
-    return metric_array_step(table, today, keys, metric, day)
+    metric_array_step(table, today, keys, metric, day)
+    return arrays_through(table, metric, day, since=month)
 
 
 def metric_arrays(spark: SparkSession, folder: str, kind: str,
@@ -369,7 +393,7 @@ def _metric_backfill(kind, spark, folder, through, warehouse):
     table = getattr(wh, table_name)
     metric_array_backfill_job(table, daily_fn(events_between(spark, folder, end=through)), keys,
                               metric, through)
-    return table.read().where(F.col("month_start") <= F.lit(through))
+    return arrays_through(table, metric, through)
 
 
 def user_metric_array_day(spark: SparkSession, folder: str, day: dt.date = DEFAULT_DAY,
@@ -396,6 +420,12 @@ def host_metric_array_backfill(spark: SparkSession, folder: str, through: dt.dat
     return _metric_backfill("host", spark, folder, through, warehouse)
 
 
+def host_visitor_metric_array(spark: SparkSession, folder: str, through: dt.date = SPAN_END,
+                              warehouse: str | None = None) -> DataFrame:
+    """Store monthly arrays of distinct signed-in visitors per host beside the hit arrays."""
+    return _metric_backfill("visitor", spark, folder, through, warehouse)
+
+
 def metric_array_length_profile(spark: SparkSession, folder: str,
                                 through: dt.date = SPAN_END) -> DataFrame:
     """Rows per array length, month and metric over user and host arrays."""
@@ -421,10 +451,16 @@ def metric_array_daily_totals(spark: SparkSession, folder: str,
 
 
 def metric_array_reconcile(spark: SparkSession, folder: str, start: dt.date = HISTORY_START,
-                           end: dt.date = SPAN_END) -> DataFrame:
-    """User-days where the stored array slot and a direct count differ."""
+                           end: dt.date = SPAN_END, warehouse: str | None = None) -> DataFrame:
+    """User-days where the stored array slot and a direct count differ.
+
+    Reads the stored arrays of ``warehouse``; without one, they are built first.
+    """
+    if warehouse is None:
+        warehouse = new_run_dir(spark, "metric_array_reconcile")
+        user_metric_array_backfill(spark, folder, end, warehouse)
     ev = events_between(spark, folder, start, end)
-    arrays = backfill_metric_array(user_daily_hits(ev), ["user_id"], USER_HITS, end)
+    arrays = Warehouse(spark, warehouse).array_metrics.read().where(F.col("metric_name") == USER_HITS)
     slots = arrays.select(
         "user_id", "month_start", F.posexplode("metric_array").alias("pos", "array_value")
     ).select("user_id", F.date_add("month_start", F.col("pos")).alias("day"), "array_value")

@@ -26,15 +26,11 @@ def stream_source(
 ) -> DataFrame:
     """Read raw table ``name`` as a file stream, files taken in arrival order.
 
-    Every file in ``folder`` whose name matches ``<name>*.parquet`` feeds
-    the stream, so new files such as ``<name>-0002.parquet`` arrive as new
+    The table may be one file, several files such as ``<name>-0002.parquet``,
+    or a folder ``<name>.parquet`` of part files; new files become new
     micro-batches.
     """
-    reader = (
-        spark.readStream.schema(SOURCES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(SOURCES[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
