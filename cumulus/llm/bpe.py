@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from cumulus.llm.words import pieces
+from cumulus.llm.words import BLOCK, pieces
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept per worker; a full cache is emptied, which changes no result.
-CACHED = 600_000
+CACHED = 350_000
 
 
 def byte_symbols() -> list[str]:
@@ -119,6 +119,8 @@ class Codec:
                     self.words.clear()
                 if len(word) < 100:
                     self.words[word] = ids
+            if len(words) == 1:
+                return ids
             out += ids
         return tuple(out)
 
@@ -183,7 +185,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
-        for batch in pieces(batches, text):
+        for batch in pieces(batches, text, BLOCK):
             ids = [own.encode(t or "") for t in batch.column(text).to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield _append(batch, out, pa.ListArray.from_arrays(offsets, np.concatenate(ids)))
