@@ -25,7 +25,7 @@ from cumulus.llm.words import BLOCK, pieces
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept per worker; a full cache is emptied, which changes no result.
-CACHED = 350_000
+CACHED = 500_000
 
 
 def byte_symbols() -> list[str]:
