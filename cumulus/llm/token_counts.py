@@ -18,12 +18,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from cumulus.llm.bpe import read_vocabulary
-from cumulus.llm.words import pieces
+from cumulus.llm.words import BLOCK, pieces
 
 #: Units in the broadcast table, and those each task proposes for it.
 TABLE, PROPOSED = 50_000, 5_000
-#: Units counted or remembered per worker before it starts anew.
-KEPT = 500_000
+#: Units counted or remembered per worker before it starts anew, and those encoded in one call.
+KEPT, AT_ONCE = 500_000, 4_000
 
 _counters: dict[int, Lengths] = {}
 
@@ -43,18 +43,19 @@ class Lengths:
         self.table, self.seen = table, {}
 
     def of(self, texts: list[str]) -> list[int]:
-        """Token counts of whole texts; unknown units are encoded in one call."""
+        """Token counts of whole texts; unknown units are encoded together."""
         table, seen = self.table, self.seen
         units = [t.split(" ") for t in texts]
         new = {u for us in units for u in us[1:] if u not in table and u not in seen}
         whole = {u for u in new if not alone(u)}
         new -= whole
         if len(seen) + len(new) > KEPT:
-            new |= {u for us in units for u in us[1:] if u in seen}
-            seen.clear()
+            self.seen = seen = {u: seen[u] for us in units for u in us[1:] if u in seen}
         fresh = list(new)
-        for u, e in zip(fresh, self.library.encode_batch_fast([" " + u for u in fresh], add_special_tokens=False)):
-            seen[u] = len(e.ids)
+        for a in range(0, len(fresh), AT_ONCE):
+            part = fresh[a : a + AT_ONCE]
+            for u, e in zip(part, self.library.encode_batch_fast([" " + u for u in part], add_special_tokens=False)):
+                seen[u] = len(e.ids)
         out = []
         for t, us in zip(texts, units):
             head = us[0]
@@ -65,6 +66,9 @@ class Lengths:
             for u in us[1:]:
                 n += table.get(u) or seen[u]
             out.append(n)
+        for u in fresh:
+            if len(u) >= 100:
+                del seen[u]
         return out
 
 
@@ -77,7 +81,7 @@ def frequent_units(docs: DataFrame, text: str = "text") -> list[str]:
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
-        for batch in pieces(batches, text):
+        for batch in pieces(batches, text, BLOCK):
             for t in batch.column(text).to_pylist():
                 counts.update((t or "").split(" ")[1:])
             if len(counts) > KEPT:
@@ -110,7 +114,7 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", out: str
             _counters.clear()
             _counters[key] = Lengths(*shared.value)
         lengths = _counters[key]
-        for batch in pieces(batches, text):
+        for batch in pieces(batches, text, BLOCK):
             counts = lengths.of([t or "" for t in batch.column(text).to_pylist()])
             keep = [i for i, n in enumerate(batch.schema.names) if n != out]
             yield pa.RecordBatch.from_arrays(
