@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from cumulus.llm.words import BLOCK, pieces
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept per worker; a full cache is emptied, which changes no result.
-CACHED = 500_000
+CACHED = 800_000
 
 
 def byte_symbols() -> list[str]:
@@ -69,58 +70,67 @@ class Codec:
         vocabulary = d["model"]["vocab"]
         symbols = byte_symbols()
         self.byte_ids = [vocabulary[s] for s in symbols]
-        self.merges = {
-            (vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b])
-            for rank, (a, b) in enumerate(d["model"]["merges"])}
+        # A pair of ids as one number gives its rank; a rank gives the merged id.
+        self.ranks = {
+            vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(d["model"]["merges"])}
+        self.merged = [vocabulary[a + b] for a, b in d["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in d["added_tokens"]}
         to_byte = {s: b for b, s in enumerate(symbols)}
         self.strings = {i: bytes(to_byte[c] for c in s) for s, i in vocabulary.items()}
         self.strings |= {i: s.encode() for s, i in self.special.items()}
+        self.table = pa.array([self.strings.get(i) for i in range(max(self.strings) + 1)], pa.large_binary())
         self.split = regex.compile(SPLIT)
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words: dict[str, tuple[int, ...]] = {}
         self.first, self.rest = _Units(self, ""), _Units(self, " ")
 
     def merge(self, word: bytes) -> tuple[int, ...]:
-        """Token ids of one pre-token."""
+        """Token ids of one pre-token.
+
+        ``rank`` holds the merge rank of every symbol with the one after it. A
+        queue entry is that rank and the symbol's place in one number.
+        """
         ids = [self.byte_ids[b] for b in word]
         n = len(ids)
+        find, merged = self.ranks.get, self.merged
+        rank = [find(a << 32 | b, -1) for a, b in zip(ids, ids[1:])]
+        queue = [r * n + i for i, r in enumerate(rank) if r >= 0]
+        rank.append(-1)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        find = self.merges.get
-        queue = [(*m, i, ids[i], ids[i + 1]) for i in range(n - 1) if (m := find((ids[i], ids[i + 1])))]
         heapify(queue)
         while queue:
-            _, new, i, left, right = heappop(queue)
-            j = after[i]
-            if ids[i] != left or j >= n or ids[j] != right:
-                continue  # stale: one of the two has been merged since
-            ids[i], ids[j] = new, -1
+            r, i = divmod(heappop(queue), n)
+            if rank[i] != r:
+                continue  # stale: one of the two symbols has been merged since
+            new, j = merged[r], after[i]
             k = after[i] = after[j]
+            ids[i], ids[j], rank[i], rank[j] = new, -1, -1, -1
             if k < n:
                 before[k] = i
-                if m := find((new, ids[k])):
-                    heappush(queue, (*m, i, new, ids[k]))
+                r = rank[i] = find(new << 32 | ids[k], -1)
+                if r >= 0:
+                    heappush(queue, r * n + i)
             h = before[i]
-            if h >= 0 and (m := find((ids[h], new))):
-                heappush(queue, (*m, h, ids[h], new))
-        return tuple(i for i in ids if i >= 0)
+            if h >= 0:
+                r = rank[h] = find(ids[h] << 32 | new, -1)
+                if r >= 0:
+                    heappush(queue, r * n + h)
+        return tuple([i for i in ids if i >= 0])
 
     def encode_exactly(self, text: str) -> tuple[int, ...]:
         """Token ids of a text without special tokens, pre-token by pre-token."""
         words = self.split.findall(text)
-        if len(words) == 1 and words[0] in self.words:
-            return self.words[words[0]]
+        if len(words) == 1:
+            return self.words.get(text) or self.merge(text.encode())
         out: list[int] = []
         for word in words:
-            ids = self.words.get(word)
-            if ids is None:
+            ids = self.words.get(word) or word[0] == " " and self.rest.get(word[1:])
+            if not ids:
                 ids = self.merge(word.encode())
                 if len(self.words) >= CACHED:
                     self.words.clear()
                 if len(word) < 100:
                     self.words[word] = ids
-            if len(words) == 1:
-                return ids
             out += ids
         return tuple(out)
 
@@ -148,6 +158,18 @@ class Codec:
         """The text of token ids; bytes that aren't UTF-8 become U+FFFD."""
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_all(self, tokens: pa.ListArray) -> pa.Array:
+        """The texts of many rows of token ids at once; a null row gives an empty text."""
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy())])
+        joined = self.table.take(tokens.flatten())
+        places = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1) if len(joined) else np.zeros(1, np.int64)
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(tokens), [None, pa.py_buffer(places[ends]), joined.buffers()[2]])
+        try:
+            return texts.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
 
 _codecs: dict[int, Codec] = {}
 
@@ -202,16 +224,11 @@ def decode(rows: DataFrame, definition: str, tokens: str = "tokens", out: str =
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
                 part = batch.slice(a, 500)
-                texts = [own.decode(ids.values.tolist() if ids.is_valid else []) for ids in _lists(part.column(tokens))]
-                yield _append(part, out, pa.array(texts, pa.string()))
+                yield _append(part, out, own.decode_all(part.column(tokens)))
 
     return rows.mapInArrow(run, _with(rows.schema, out, StringType()))
 
 
-def _lists(column: pa.ListArray) -> Iterator[pa.ListScalar]:
-    return (column[i] for i in range(len(column)))
-
-
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents; digests of both show a round trip that fails."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
