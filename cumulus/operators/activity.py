@@ -233,3 +233,62 @@ def cohort_retention(
         F.col("cohort_users").cast("bigint").alias("cohort_users"),
         F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
     )
+
+
+def growth_accounting(
+    activity: DataFrame, key: str, start: dt.date, end: dt.date, day: str = "day"
+) -> DataFrame:
+    """Every key seen so far in one class per day: new, retained, resurrected, churned or stale.
+
+    A key's active days are compared with their neighbours only, so it costs one
+    row per active day; stale keys are the rest of all keys seen up to the day.
+    """
+    acts = daily_activity(
+        activity.where((F.col(day) >= F.lit(start)) & (F.col(day) <= F.lit(end))), [key], day)
+    w = Window.partitionBy(key).orderBy(day)
+    before, after = F.lag(day).over(w), F.lead(day).over(w)
+    tomorrow = F.date_add(day, 1)
+    kind = F.when(before.isNull(), "new").when(F.date_add(before, 1) == F.col(day), "retained").otherwise("resurrected")
+    marks = acts.select(F.array(
+        F.struct(F.col(day).alias("d"), kind.alias("kind")),
+        F.struct(F.when(after.isNull() | (after > tomorrow), tomorrow).alias("d"), F.lit("churned").alias("kind")),
+    ).alias("marks"))
+    kinds = ["new", "retained", "resurrected", "churned"]
+    counts = marks.select(F.inline("marks")).groupBy("d").pivot("kind", kinds).count()
+    calendar = activity.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d"))
+    daily = calendar.join(counts, "d", "left").na.fill(0, kinds)
+    seen = F.sum("new").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0))
+    return daily.select(
+        F.col("d").alias(day), *[F.col(k).alias(f"{k}_users") for k in kinds],
+        (seen - sum(F.col(k) for k in kinds)).alias("stale_users"))
+
+
+def sessions(requests: DataFrame, key: str, time: str, hosts: str, gap: dt.timedelta) -> DataFrame:
+    """Runs of a key's requests with no pause longer than ``gap``.
+
+    ``requests`` holds one row per request with the set of its hosts.  Runs are
+    found within each hour first and then joined across hours, so a key with a
+    large share of all requests is spread over as many tasks as it has hours.
+    """
+    hour = F.date_trunc("hour", F.col(time).cast("timestamp_ntz"))
+    parts = requests.withColumn("_hour", hour)
+    by_time = Window.partitionBy(key, "_hour").orderBy(time)
+    pause = F.col(time) - F.lag(time).over(by_time) > F.lit(gap)
+    parts = (
+        parts.withColumn("_new", F.coalesce(pause, F.lit(False)).cast("int"))
+        .withColumn("_part", F.sum("_new").over(by_time))
+        .groupBy(key, "_hour", "_part")
+        .agg(F.min(time).alias("_from"), F.max(time).alias("_to"), F.count(F.lit(1)).alias("_n"),
+             F.array_distinct(F.flatten(F.collect_list(hosts))).alias("_hosts"))
+    )
+    by_part = Window.partitionBy(key).orderBy("_from")
+    pause = F.col("_from") - F.lag("_to").over(by_part) > F.lit(gap)
+    return (
+        parts.withColumn("_new", F.coalesce(pause, F.lit(False)).cast("int"))
+        .withColumn("_session", F.sum("_new").over(by_part))
+        .groupBy(key, "_session")
+        .agg(F.min("_from").alias("session_start"), F.max("_to").alias("session_end"),
+             F.sum("_n").alias("requests"),
+             F.size(F.array_distinct(F.flatten(F.collect_list("_hosts")))).cast("bigint").alias("hosts"))
+        .drop("_session")
+    )

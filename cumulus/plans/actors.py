@@ -234,3 +234,20 @@ def actor_career_summary(spark: SparkSession, folder: str, through: int = LAST_Y
         F.col("active_years").cast("bigint"), F.col("films").cast("bigint"),
         F.col("mean_rating").cast("double"), "best_class",
     )
+
+
+def film_credit_standing(spark: SparkSession, folder: str, through: int = SCD_CUTOFF,
+                         warehouse: str | None = None) -> DataFrame:
+    """Each film credit with the actor's class and activity in the year before its release.
+
+    Read from the stored type-2 history; NULL where no run covers that year,
+    as for an actor's first film.
+    """
+    history = actors_history_scd(spark, folder, through, warehouse).select(
+        F.col("actorid").alias("_actor"), "start_year", "end_year",
+        F.col("quality_class").alias("prior_quality_class"), F.col("is_active").alias("prior_is_active"))
+    films = credits(spark, folder).groupBy("actorid", "filmid").agg(
+        F.min("film").alias("film"), F.min("year").alias("year"))
+    covers = (F.col("year") - 1).between(F.col("start_year"), F.col("end_year"))
+    return films.join(history, (F.col("actorid") == F.col("_actor")) & covers, "left").select(
+        "actorid", "filmid", "film", "year", "prior_quality_class", "prior_is_active")

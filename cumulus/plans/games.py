@@ -151,3 +151,32 @@ def orphan_game_details(spark: SparkSession, folder: str, warehouse: str | None
     quarantine = wh.quarantine("orphan_game_details", GAME_DETAILS)
     quarantine.replace(orphans)
     return quarantine.read().groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def team_form_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest and current winning and losing streaks per team and season.
+
+    A team's games, home and away, follow one another by date and then game id.
+    """
+    home_win = F.col("home_team_wins") == 1
+    sides = _decided_games(spark, folder).where("home_team_id != visitor_team_id").select(
+        "season", "game_date_est", "game_id",
+        F.inline(F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), home_win.alias("win")),
+            F.struct(F.col("visitor_team_id").alias("team_id"), (~home_win).alias("win")),
+        )))
+    order = [F.col("game_date_est"), F.col("game_id")]
+    season = Window.partitionBy("team_id", "season")
+    numbered = sides.select(
+        "team_id", "season", "win",
+        F.row_number().over(season.orderBy(*order)).alias("n"),
+        F.row_number().over(Window.partitionBy("team_id", "season", "win").orderBy(*order)).alias("m"))
+    # Within a streak both numbers rise together.
+    streaks = numbered.groupBy("team_id", "season", "win", (F.col("n") - F.col("m")).alias("streak")).agg(
+        F.count(F.lit(1)).alias("length"), F.max("n").alias("last"))
+    longest = lambda won: F.coalesce(F.max(F.when(F.col("win") == won, F.col("length"))), F.lit(0)).cast("bigint")
+    latest = F.max_by(F.struct("win", "length"), "last")
+    current = lambda won: F.when(latest["win"] == won, latest["length"]).otherwise(0).cast("bigint")
+    return streaks.groupBy("team_id", "season").agg(
+        longest(True).alias("longest_win_streak"), longest(False).alias("longest_loss_streak"),
+        current(True).alias("current_win_streak"), current(False).alias("current_loss_streak"))

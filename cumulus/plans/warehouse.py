@@ -44,6 +44,12 @@ class Warehouse:
                                 S.USER_DEVICES_CUMULATED, ["date"],
                                 ["user_id", "browser_type", "date"])
 
+    @property
+    def user_device_types_cumulated(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self._p("user_device_types_cumulated"),
+                                S.USER_DEVICE_TYPES_CUMULATED, ["date"],
+                                ["user_id", "device_type", "date"])
+
     @property
     def host_activity_datelist(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self._p("host_activity_datelist"),

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.time import event_day, local_day_range
+from cumulus.functions.time import event_day, local_day_range, local_timestamp
 from cumulus.operators.activity import (
     active_days_per_key,
     backfill_datelist,
@@ -22,7 +22,9 @@ from cumulus.operators.activity import (
     cumulate_datelist,
     datelist_bitmask,
     daily_activity,
+    growth_accounting,
     rolling_active_counts,
+    sessions,
     snapshots_from_days,
 )
 from cumulus.operators.metrics import (
@@ -87,22 +89,22 @@ def user_days(events: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
     return active_rows(events, ["user_id"], start)
 
 
-def user_browser_days(
-    events: DataFrame, devices: DataFrame, start: dt.date = HISTORY_START
+def user_device_days(
+    events: DataFrame, devices: DataFrame, listed: str = "browser_type", start: dt.date = HISTORY_START
 ) -> DataFrame:
-    """(user_id, browser_type, day) through the device listing.
+    """(user_id, ``listed``, day) through the device listing, by default per browser.
 
     Requests are reduced to distinct (user, device, day) before the join, so a
     hot user or device costs one row per day; a device listed with several
-    browsers counts for each; unknown devices and NULL browsers drop out.
-    Two devices of one user with the same browser give repeated rows, which
+    values counts for each; unknown devices and NULL values drop out.
+    Two devices of one user with the same value give repeated rows, which
     the consumers reduce.
     """
     ev = daily_activity(events.where(F.col("day") >= F.lit(start)), ["user_id", "device_id"])
     dv = devices.where(
-        F.col("device_id").isNotNull() & F.col("browser_type").isNotNull()
-    ).select("device_id", "browser_type").distinct()
-    return ev.join(dv, "device_id").select("user_id", "browser_type", "day")
+        F.col("device_id").isNotNull() & F.col(listed).isNotNull()
+    ).select("device_id", listed).distinct()
+    return ev.join(dv, "device_id").select("user_id", listed, "day")
 
 
 def host_days(events: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
@@ -144,6 +146,8 @@ DATELISTS = {
     "user": (["user_id"], "dates_active", "users_cumulated"),
     "user_browser": (["user_id", "browser_type"], "device_activity_datelist",
                      "user_devices_cumulated"),
+    "user_device_type": (["user_id", "device_type"], "device_activity_datelist",
+                         "user_device_types_cumulated"),
     "host": (["host"], "host_activity_datelist", "host_activity_datelist"),
 }
 
@@ -153,8 +157,8 @@ def _activity(kind: str, spark: SparkSession, folder: str,
     ev = events_between(spark, folder, start, end)
     if kind == "user":
         return user_days(ev)
-    if kind == "user_browser":
-        return user_browser_days(ev, read_source(spark, folder, "devices"))
+    if kind in ("user_browser", "user_device_type"):
+        return user_device_days(ev, read_source(spark, folder, "devices"), DATELISTS[kind][0][1])
     return host_days(ev)
 
 
@@ -244,6 +248,12 @@ def user_browser_datelist_day(spark: SparkSession, folder: str, day: dt.date = D
     return _datelist_day("user_browser", spark, folder, day, warehouse)
 
 
+def user_device_type_datelist_day(spark: SparkSession, folder: str, day: dt.date = DEFAULT_DAY,
+                                  warehouse: str | None = None) -> DataFrame:
+    """Store and return the (user, device type) date-list snapshot of ``day``."""
+    return _datelist_day("user_device_type", spark, folder, day, warehouse)
+
+
 def host_datelist_day(spark: SparkSession, folder: str, day: dt.date = DEFAULT_DAY,
                       warehouse: str | None = None) -> DataFrame:
     """Store and return snapshot ``day`` of each host's active dates."""
@@ -298,6 +308,22 @@ def user_retention_by_cohort(spark: SparkSession, folder: str, start: dt.date =
     return cohort_retention(days, "user_id", start, end)
 
 
+def user_growth_accounting(spark: SparkSession, folder: str, start: dt.date = HISTORY_START,
+                           end: dt.date = SPAN_END) -> DataFrame:
+    """New, retained, resurrected, churned and stale users of every day."""
+    days = user_days(events_between(spark, folder, start, end), start)
+    return growth_accounting(days, "user_id", start, end)
+
+
+def user_sessions(spark: SparkSession, folder: str,
+                  gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Each user's visits: requests with no pause longer than ``gap`` between them."""
+    events = read_source(spark, folder, "web_events").withColumn("time", local_timestamp("event_time"))
+    signed_in = events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
+    requests = signed_in.groupBy("user_id", "time", "device_id").agg(F.collect_set("host").alias("hosts"))
+    return sessions(requests, "user_id", "time", "hosts", gap)
+
+
 # -- monthly hit arrays -------------------------------------------------------
 METRICS = {
     "user": (["user_id"], USER_HITS, "array_metrics", user_daily_hits),
@@ -492,6 +518,30 @@ def host_monthly_hits(spark: SparkSession, folder: str, through: dt.date = SPAN_
     )
 
 
+def metric_array_month_over_month(spark: SparkSession, folder: str, through: dt.date = SPAN_END,
+                                  warehouse: str | None = None) -> DataFrame:
+    """Each host's hits of a month against the month before, from the stored arrays.
+
+    A host without hits in one of the two months counts 0 there.  Where no host
+    has an array for the month before, there is nothing to compare with: NULL.
+    """
+    arrays = host_metric_array_backfill(spark, folder, through, warehouse)
+    total = F.aggregate("metric_array", F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    hits = arrays.select("host", "month_start", total.alias("hits"))
+    following = F.add_months("month_start", 1).alias("month_start")
+    months = hits.select("month_start").distinct()
+    compared = (
+        hits.join(hits.select("host", following, F.col("hits").alias("_before")), ["host", "month_start"], "full")
+        .join(months, "month_start")
+        .join(months.select(following, F.lit(True).alias("_known")), "month_start", "left")
+        .select("host", "month_start", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
+                F.when(F.col("_known"), F.coalesce("_before", F.lit(0))).cast("bigint").alias("previous_hits"))
+        .withColumn("change", F.col("hits") - F.col("previous_hits"))
+    )
+    return compared.withColumn(
+        "change_ratio", F.when(F.col("previous_hits") != 0, F.col("change") / F.col("previous_hits")))
+
+
 def host_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct signed-in visitors and deduplicated hits per host and day.
 

@@ -89,6 +89,10 @@ USER_DEVICES_CUMULATED = schema(
     ("user_id", ID), ("browser_type", STRING), ("device_activity_datelist", DATES),
     ("date", DATE),
 )
+USER_DEVICE_TYPES_CUMULATED = schema(
+    ("user_id", ID), ("device_type", STRING), ("device_activity_datelist", DATES),
+    ("date", DATE),
+)
 HOST_ACTIVITY_DATELIST = schema(("host", STRING), ("host_activity_datelist", DATES),
                                 ("date", DATE))
 USER_ARRAY_METRICS = schema(
