@@ -23,7 +23,7 @@ from cumulus.llm.words import BLOCK, pieces
 #: Units in the broadcast table, and those each task proposes for it.
 TABLE, PROPOSED = 50_000, 5_000
 #: Units counted or remembered per worker before it starts anew, and those encoded in one call.
-KEPT, AT_ONCE = 500_000, 4_000
+KEPT, AT_ONCE = 200_000, 4_000
 
 _counters: dict[int, Lengths] = {}
 
