@@ -21,7 +21,7 @@ URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 PAGE_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
-    ("allow", "example.org", "/en/1"),
+    ("block", "example.org", "/en/1"),
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]

@@ -6,7 +6,7 @@ from collections import Counter
 
 from cumulus.llm.quality import BASE, STANDARD, ablation, keep_good, ledger, passes
 from cumulus.llm.sharding import minimax_cuts, shard_by_bytes
-from cumulus.llm.url_rules import PAGE_RULES, match_rules
+from cumulus.llm.url_rules import PAGE_RULES, match_rules, page_verdicts
 
 
 def measured(text):
@@ -75,3 +75,19 @@ def test_url_rules(spark):
     assert len(got) == len(urls)
     for x in got:
         assert (x["host"], x["path"], x["rule"], x["verdict"]) == plain_rule(x["url"]), x["url"]
+
+
+def test_page_filter(spark, tmp_path):
+    verdicts = {
+        "http://a.org/en/2": ("org/", "allow"),
+        "http://www.example.org/es/1": ("example.org/es/", "block"),
+        "http://www.example.org/en/17": ("example.org/en/1", "block"),
+        "http://www.example.org/en/2": ("org/", "allow"),
+        "http://example.com/fr/1": ("com/fr/", "allow"),
+        "http://example.com/de/1": ("com/de/", "block"),
+        "http://example.net/de/1": (None, "allow"),
+    }
+    urls = list(verdicts)
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = page_verdicts(spark, str(tmp_path)).collect()
+    assert {urls[x["page_id"]]: (x["rule"], x["verdict"]) for x in got} == verdicts
