@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from cumulus.llm.words import PLAIN, WORD_BASE, Words, find_words, mix, pieces, text_bytes
 
 #: Word positions each seed looks at; of the words between, any may differ.
-MASKS = [(0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 3, 4, 5)]
+#: Every stretch that counts as a leak fits one of them somewhere, wherever its
+#: unequal words are.
+MASKS = [(0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 2, 4, 6, 7, 8), (0, 4, 5, 6, 7, 8)]
 #: Equal words that make a stretch a leak, and the score of an unequal one
 #: (an equal word scores 1), so a stretch needs more than two in three equal.
 LEAST_EQUAL, UNEQUAL = 12, -2.0

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cumulus.llm.decontamination import benchmark_leaks, without_leaks
+from cumulus.llm.decontamination import LEAST_EQUAL, MASKS, UNEQUAL, benchmark_leaks, without_leaks
 from cumulus.llm.toxicity import document_toxicity, fit, with_counterfactual
 
 
@@ -32,6 +32,36 @@ def test_leaks_with_changed_words(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leak_with_every_fourth_word_changed(spark):
+    # Made-up words.
+    item = [f"word{i}" for i in range(40)]
+    text = " ".join("other" if i % 4 == 3 else w for i, w in enumerate(item))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    assert [(x["doc_id"], x["item_id"], x["equal_words"]) for x in benchmark_leaks(docs, items).collect()] == [(1, 7, 30)]
+
+
+def test_masks_fit_every_leak():
+    # All rows of equal and unequal words that fit no mask: none may reach a leak.
+    span = max(m[-1] for m in MASKS) + 1
+    masks = [sum(1 << m[-1] - at for at in m) for m in MASKS]
+    todo = [(0, 0, 0, 0)]
+    seen = set(todo)
+    while todo:
+        last, score, best, equal = todo.pop()
+        for same in (0, 1):
+            row = (last << 1 | same) % (1 << span)
+            now = score + (1 if same else UNEQUAL)
+            if now < 0 or any(row & m == m for m in masks):
+                continue
+            n = min(equal + same, LEAST_EQUAL)
+            assert now <= best or n < LEAST_EQUAL
+            state = row, now, max(best, now), n
+            if state not in seen:
+                seen.add(state)
+                todo.append(state)
+
+
 def test_counterfactual_term_keeps_neutral():
     # Made up: toxic texts name one group more often, but the insult is what makes them toxic.
     r = random.Random(6)
