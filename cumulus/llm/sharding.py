@@ -3,12 +3,14 @@
 Documents are ordered by a hash of their text.  The hash range is divided into
 atomic groups, so copies of a text always share a group; the smallest shard
 capacity that fits the ordered groups is found by binary search, each try
-filling shards greedily, and the order is cut there.
+filling shards greedily.  Within that capacity the order is cut into even
+shares.  A group so large that it sets the capacity has a shard to itself, and
+the others are cut as if it were not there.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,8 +25,8 @@ GROUP_BITS = 16
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     """First group of every shard but the first, for the least possible largest shard.
 
-    ``sizes`` are the ordered groups, which stay whole.  Shards that are not
-    needed stay empty at the end.
+    ``sizes`` are the ordered groups, which stay whole.  Each shard takes an
+    even share of what is left, as near as that limit allows.
     """
     sums = [0, *accumulate(sizes)]
 
@@ -43,7 +45,36 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
             high = mid
         else:
             low = mid + 1
-    return cuts(high)[:-1]
+    # By number of last shards, the first group from which on they hold the rest.
+    rest = [len(sizes)]
+    for _ in range(shards - 1):
+        rest.append(bisect_left(sums, sums[rest[-1]] - high))
+    ends, at = [], 0
+    for left in range(shards - 1, 0, -1):
+        share = sums[at] + (sums[-1] - sums[at]) // (left + 1)
+        near = bisect_left(sums, share)
+        if near and share - sums[near - 1] < sums[near] - share:
+            near -= 1
+        at = max(at, rest[left], min(near, bisect_right(sums, sums[at] + high) - 1))
+        ends.append(at)
+    return ends
+
+
+def even_shards(sizes: list[int], shards: int) -> tuple[list[int], list[int]]:
+    """Cuts as of ``minimax_cuts``, and the groups that have one of the last shards each.
+
+    The largest shard is no larger than with cuts alone: a group as large as
+    the largest shard shares it with nothing anyway.
+    """
+    sizes, alone = list(sizes), []
+    while True:
+        cuts = minimax_cuts(sizes, shards - len(alone))
+        sums = [0, *accumulate(sizes)]
+        largest = max(sums[b] - sums[a] for a, b in zip([0, *cuts], [*cuts, len(sizes)]))
+        if len(alone) == shards - 1 or not largest or max(sizes) < largest:
+            return cuts, alone
+        alone.append(sizes.index(largest))
+        sizes[alone[-1]] = 0
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -66,8 +97,11 @@ def shard_by_bytes(docs: DataFrame, shards: int, text: str = "text", key: str =
     for r in rows.groupBy("_group").agg(F.sum("size").alias("size")).collect():
         totals[r["_group"]] = r["size"]
     shard: Column = F.lit(0)
-    for cut in minimax_cuts(totals, shards):
+    cuts, alone = even_shards(totals, shards)
+    for cut in cuts:
         shard = shard + (F.col("_group") >= cut).cast("int")
+    for i, group in enumerate(alone, len(cuts) + 1):
+        shard = F.when(F.col("_group") == group, i).otherwise(shard)
     units = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = rows.select(
         key, "size", "text_crc32", shard.alias("shard"),

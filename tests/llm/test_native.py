@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from cumulus.llm.quality import BASE, STANDARD, ablation, keep_good, ledger, passes
-from cumulus.llm.sharding import minimax_cuts, shard_by_bytes
+from cumulus.llm.sharding import even_shards, minimax_cuts, shard_by_bytes
 from cumulus.llm.url_rules import PAGE_RULES, match_rules, page_verdicts
 
 
@@ -57,6 +57,24 @@ def test_shards(spark):
     assert shard_by_bytes(spark.createDataFrame([], "doc_id long, text string"), 5).count() == 0
 
 
+def test_large_groups_leave_the_other_shards_even(spark):
+    r = random.Random(3)
+    for _ in range(200):
+        sizes, n = [r.choice([0, 1, 2, 3, 9, 30]) for _ in range(r.randint(1, 12))], r.randint(1, 5)
+        cuts, alone = even_shards(sizes, n)
+        largest = lambda s, c: max(sum(s[a:b]) for a, b in zip([0, *c], [*c, len(s)]))
+        others = [0 if i in alone else x for i, x in enumerate(sizes)]
+        assert len(cuts) + len(alone) == n - 1
+        assert max([largest(others, cuts), *(sizes[i] for i in alone)]) == largest(sizes, minimax_cuts(sizes, n))
+    texts = ["a copy " * 20] * 1500 + [f"text {i} " * 10 for i in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = Counter()
+    for x in shard_by_bytes(docs, 12).collect():
+        sizes[x["shard"]] += x["size"]
+    even = sorted(sizes.values())[:-1]
+    assert len(even) == 11 and max(even) < 1.02 * min(even)
+
+
 def plain_rule(url):
     m = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     host, path = (re.sub("[A-Z]", lambda c: c[0].lower(), m[1]), m[2]) if m else ("", "")
