@@ -3,12 +3,14 @@
 Each text's set of five-word shingles is summarised by min-max hashing: every
 permutation gives both its least and its greatest value, two signature entries
 for one evaluation.  Texts that agree on all entries of a band meet in a
-bucket.  Links are confirmed on the full sets.
+bucket.  Small sets, whose extremes are less independent, also meet by the
+shingles they have in common.  Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,12 @@ SHINGLE = 5
 #: Texts are linked from this similarity on, in hundredths.
 SIMILAR = 75
 #: Permutations, and how many of them (two entries each) form a band.  Two texts
-#: of similarity 0.75 share a bucket with probability 0.9997, of 0.4 with 0.16.
+#: of similarity 0.75 agree on a band with a probability of about 0.9995, of 0.4
+#: with 0.16; of very few shingles, less often.
 PERMUTATIONS, PER_BAND = 126, 3
 BANDS = PERMUTATIONS // PER_BAND
+#: Sets of up to so many shingles find all similar ones among themselves.
+FEW = 11
 #: Members of a bucket compared with all others at first; then ever more.
 HUBS = 16
 
@@ -68,25 +73,47 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix(key).view(np.int64)
 
 
+def common_keys(shingles: np.ndarray) -> np.ndarray:
+    """One bucket key per part of a small set that a similar set can share with it.
+
+    Similar sets have at least ``SIMILAR`` hundredths of each in common, so
+    what they have in common is a key of both.
+    """
+    n = len(shingles)
+    values = mix(shingles + np.uint64(WORD_BASE))
+    left_out = [
+        values[np.array(list(combinations(range(n), k)), np.int64)].sum(axis=1, dtype=np.uint64)
+        for k in range((100 - SIMILAR) * n // 100 + 1)]
+    return mix(values.sum(dtype=np.uint64) - np.concatenate(left_out)).view(np.int64)
+
+
+def bucket_keys(shingles: np.ndarray) -> np.ndarray:
+    """All keys under which a set looks for similar ones; none for an empty set."""
+    if not len(shingles):
+        return np.empty(0, np.int64)
+    bands = band_keys(shingles)
+    return np.concatenate([bands, common_keys(shingles)]) if len(shingles) <= FEW else bands
+
+
 def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(id, size, set_a, set_b, bands)``: the shingle set's size, 128-bit print and bucket keys."""
+    """``(id, size, set_a, set_b, buckets)``: the shingle set's size, 128-bit print and bucket keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
             sets = shingle_sets(batch.column(text))
             with np.errstate(over="ignore"):
                 prints = [(int(s.sum(dtype=np.uint64).view(np.int64)),
                            int(mix(s + np.uint64(WORD_BASE)).sum(dtype=np.uint64).view(np.int64))) for s in sets]
-            bands = np.concatenate([band_keys(s) if len(s) else np.empty(0, np.int64) for s in sets])
-            ends = np.cumsum([0] + [BANDS * (len(s) > 0) for s in sets]).astype(np.int32)
+            keys = [bucket_keys(s) for s in sets]
+            ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(doc_id), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([a for a, _ in prints], pa.int64()), pa.array([b for _, b in prints], pa.int64()),
-                pa.ListArray.from_arrays(ends, bands),
-            ], ["id", "size", "set_a", "set_b", "bands"])
+                pa.ListArray.from_arrays(ends, np.concatenate(keys)),
+            ], ["id", "size", "set_a", "set_b", "buckets"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(doc_id, text).mapInArrow(
-        run, f"id {kind}, size long, set_a long, set_b long, bands array<long>")
+        run, f"id {kind}, size long, set_a long, set_b long, buckets array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -123,7 +150,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     named = sized.where("size > 0 and id is not null")
     sets = stored(named.groupBy("set_a", "set_b").agg(F.min("id").alias("rep")), "near-sets")
     reps = named.join(sets.select(F.col("rep").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"])
-    entries = reps.select("id", "size", F.explode("bands").alias("bucket"))
+    entries = reps.select("id", "size", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("hub"))
     members = stored(entries.join(buckets.where("members > 1"), "bucket"), "near-buckets")
     involved = members.select("id").distinct()

@@ -50,6 +50,16 @@ def test_equals_all_pairs(spark):
         assert (x["n_shingles"], x["component_id"], x["kept"]) == (len(sets[i]), group[i], group[i] == i)
 
 
+def test_short_texts_find_each_other(spark):
+    # Made-up words: pairs that have 3 of 4, or 6 of 8, shingles in common.
+    docs = []
+    for i in range(0, 6000, 2):
+        w = [f"w{i}x{j}" for j in range(8 if i % 4 else 11)]
+        docs += [(i, " ".join(w)), (i + 1, " ".join(w[:-1] + ["other"] * (len(w) == 11)))]
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [x["doc_id"] for x in got if x["component_id"] != x["doc_id"] // 2 * 2] == []
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e f", 1), (None, "a b c d e f", 2), (1, None, 3)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, size int")).collect()
