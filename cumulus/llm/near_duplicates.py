@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.staging import stored
-from cumulus.llm.words import LOWER, WORD_BASE, find_words, mix, pieces, sequences, text_bytes
+from cumulus.llm.words import WORD_BASE, mix, pieces, shingle_sets
 from cumulus.operators.graph import linked_components
 
 SHINGLE = 5
@@ -39,25 +39,6 @@ _FACTORS = _random.integers(0, 2**31, (PERMUTATIONS, 1), dtype=np.uint32) * np.u
 _SHIFTS = _random.integers(0, 2**32, (PERMUTATIONS, 1), dtype=np.uint32)
 
 
-def shingle_sets(column: pa.Array) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of every text, A to Z in lower case.
-
-    A text of fewer than five words has its whole sequence as one shingle; a
-    text without words has none.
-    """
-    data, offsets = text_bytes(column)
-    words = find_words(LOWER[data], offsets)
-    hashes = sequences(words.hashes, SHINGLE)
-    out = []
-    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        n = b - a
-        if n >= SHINGLE:
-            out.append(np.unique(hashes[a : b - SHINGLE + 1]))
-        else:
-            out.append(mix(sequences(words.hashes[a:b], n) + np.uint64(n)) if n else np.empty(0, np.uint64))
-    return out
-
-
 def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One bucket key per band from the extremes of every permutation."""
     low, high = np.full(PERMUTATIONS, 2**32 - 1, np.uint32), np.zeros(PERMUTATIONS, np.uint32)
@@ -99,7 +80,7 @@ def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``(id, size, set_a, set_b, buckets)``: the shingle set's size, 128-bit print and bucket keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
-            sets = shingle_sets(batch.column(text))
+            sets = shingle_sets(batch.column(text), SHINGLE)
             with np.errstate(over="ignore"):
                 prints = [(int(s.sum(dtype=np.uint64).view(np.int64)),
                            int(mix(s + np.uint64(WORD_BASE)).sum(dtype=np.uint64).view(np.int64))) for s in sets]
@@ -116,16 +97,16 @@ def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         run, f"id {kind}, size long, set_a long, set_b long, buckets array<long>")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+def confirmed(pairs: DataFrame, texts: DataFrame, k: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets of ``k``-word shingles are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text_a"):
             keep = []
-            for x, y in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
+            for x, y in zip(shingle_sets(batch.column("text_a"), k), shingle_sets(batch.column("text_b"), k)):
                 both = np.concatenate([x, y])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= SIMILAR * (len(both) - common))
+                keep.append(100 * common >= similar * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))

@@ -135,6 +135,25 @@ def sequences(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix(h)
 
 
+def shingle_sets(column: pa.Array | pa.ChunkedArray, k: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of every text's ``k``-word shingles, A to Z in lower case.
+
+    A text of fewer words has its whole sequence as one shingle; a text without
+    words has none.
+    """
+    data, offsets = text_bytes(column)
+    words = find_words(LOWER[data], offsets)
+    hashes = sequences(words.hashes, k)
+    out = []
+    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+        n = b - a
+        if n >= k:
+            out.append(np.unique(hashes[a : b - k + 1]))
+        else:
+            out.append(mix(sequences(words.hashes[a:b], n) + np.uint64(n)) if n else np.empty(0, np.uint64))
+    return out
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each holds about ``size`` bytes of text.
 
