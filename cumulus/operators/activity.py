@@ -127,6 +127,19 @@ def backfill_datelist(
     return snapshots_from_days(per_key, keys, through, list_col, date_col, since, latest_only)
 
 
+def insert_days(
+    snapshots: DataFrame, days: DataFrame, keys: Sequence[str], list_col: str, date_col: str = "date"
+) -> DataFrame:
+    """Snapshots with further active days in their places; keys that are new get a row.
+
+    ``days`` holds, per key and snapshot, the days to have in ``_late``.  Days
+    that a list has already change nothing.
+    """
+    every = F.concat(*[F.coalesce(c, F.array().cast("array<date>")) for c in (list_col, "_late")])
+    merged = snapshots.join(days, [*keys, date_col], "full")
+    return merged.select(*keys, F.sort_array(F.array_distinct(every), asc=False).alias(list_col), date_col)
+
+
 def datelist_bitmask(
     snapshot: DataFrame,
     keys: Sequence[str],

@@ -102,6 +102,26 @@ def backfill_metric_array(
     )
 
 
+def set_array_slots(
+    arrays: DataFrame, values: DataFrame, keys: Sequence[str], metric_name: str, day: str = "day", value: str = "value"
+) -> DataFrame:
+    """Arrays with the given ``(keys, day, value)`` in their slots; all others stay.
+
+    A key that is new in a month gets an array as long as that month's others.
+    Setting the same values again changes nothing.
+    """
+    slots = values.groupBy(*keys, F.trunc(day, "month").alias("month_start")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.dayofmonth(day), F.col(value).cast("bigint")))).alias("_set"))
+    lengths = arrays.groupBy("month_start").agg(F.max(F.size("metric_array")).alias("_length"))
+    merged = arrays.join(slots, [*keys, "month_start"], "full").join(lengths, "month_start", "left")
+    length = F.greatest("_length", F.array_max(F.map_keys("_set")))
+    slot = lambda i: F.coalesce(
+        F.try_element_at("_set", i), F.try_element_at("metric_array", i), F.lit(0).cast("bigint"))
+    return merged.select(
+        *keys, "month_start", F.lit(metric_name).alias("metric_name"),
+        F.transform(F.sequence(F.lit(1), length), slot).alias("metric_array"))
+
+
 def array_length_profile(arrays: DataFrame) -> DataFrame:
     """Rows per (metric, month, array length): one length means aligned."""
     return arrays.groupBy(

@@ -78,9 +78,8 @@ def step_job(table: PartitionedTable, facts: DataFrame, year: int,
         previous = None
     else:
         raise FileNotFoundError(f"snapshot {year - 1} missing in {table.path}")
-    table.write(year_step(previous, facts, year))
-    # Before the first credit a snapshot has no rows, and so no partition.
-    return table.read().where(F.col("current_year") == year)
+    table.write(year_step(previous, facts, year), periods=[{"current_year": year}])
+    return table.read_partition(current_year=year)
 
 
 def history_job(history: VersionedTable, snaps: DataFrame, through: int) -> DataFrame:

@@ -77,17 +77,20 @@ def approx_user_daily_hits_quantiles(
 
 
 def approx_top_hosts_per_day(
-    spark: SparkSession, folder: str, share: float = 0.05
+    spark: SparkSession, folder: str, share: float = 0.05, error: float = 0.005
 ) -> DataFrame:
-    """Hosts with at least ``share`` of a day's requests, with their hit counts.
+    """Hosts with at least ``share`` of a day's requests, with their estimated hits.
 
-    The summary is the per-(day, host) count table: map-side partial
-    aggregation keeps one counter per host and day in each task, so memory is
-    bounded by the number of hosts, and the counts are exact.
+    Each task keeps one frequent-items summary per day and the summaries are
+    merged, so memory depends on ``error`` and not on the number of hosts.  An
+    estimate is never too low, and too high by at most ``error`` of the day's
+    requests; hosts within that distance below ``share`` may appear.
     """
-    ev = events_with_day(spark, folder).where(F.col("day").isNotNull())
-    per_host = ev.groupBy("day", "host").agg(F.count(F.lit(1)).alias("est_hits"))
-    per_day = per_host.groupBy("day").agg(F.sum("est_hits").alias("_total"))
-    return per_host.join(per_day, "day").where(
+    # A summary of n counters is off by at most 3.5 / n of all rows.
+    counters = int(4 / error)
+    top = F.expr(f"approx_top_k(host, {int(1 / (share - error)) + 1}, {counters})")
+    days = events_with_day(spark, folder).where("day is not null").groupBy("day").agg(
+        F.count(F.lit(1)).alias("_total"), top.alias("_top"))
+    return days.select("day", "_total", F.inline("_top").alias("host", "est_hits")).where(
         F.col("est_hits") >= F.lit(share) * F.col("_total")
     ).select("day", "host", F.col("est_hits").cast("bigint"))

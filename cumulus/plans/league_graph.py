@@ -19,11 +19,9 @@ from cumulus.operators.graph import (
 from cumulus.plans.warehouse import Warehouse
 from cumulus.session import new_run_dir
 from cumulus.sources.readers import read_source
-from cumulus.sources.schemas import EDGE_TYPES, VERTEX_TYPES
+from cumulus.sources.schemas import EDGE_KEY, EDGE_TYPES, VERTEX_TYPES
 from cumulus.tables import AppendTable, KeyViolation, assert_keys
 
-EDGE_KEY = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
-
 
 def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, warehouse or new_run_dir(spark, name))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.sources import schemas as S
-from cumulus.tables import AppendTable, PartitionedTable, VersionedTable, path_exists, touch
+from cumulus.tables import AppendTable, PartitionedTable, TableSet, VersionedTable, list_dirs, path_exists, touch
 
 
 class Warehouse:
@@ -68,7 +68,38 @@ class Warehouse:
                                 S.HOST_ACTIVITY_REDUCED, ["month_start", "metric_name"],
                                 ["host", "month_start", "metric_name"])
 
+    # corrections by late requests: hits of a day before and after each batch
+    def late_hits(self, key: str) -> PartitionedTable:
+        """Corrected daily hits per ``user_id`` or ``host``, by batch."""
+        schema = {"user_id": S.LATE_USER_HITS, "host": S.LATE_HOST_HITS}[key]
+        return PartitionedTable(self.spark, self._p(f"late_hits_by_{key}"), schema, ["batch"], ["batch", key, "day"])
+
+    # visitors by day
+    @property
+    def user_numbers(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self._p("user_numbers"), S.USER_NUMBERS, ["first_day"], ["user_id"])
+
+    @property
+    def daily_visitors(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self._p("daily_visitors"), S.DAILY_VISITORS, ["day"],
+                                ["host", "bucket", "day"])
+
+    @property
+    def host_audiences(self) -> VersionedTable:
+        return VersionedTable(self.spark, self._p("host_audiences"), S.HOST_AUDIENCES, ["host"])
+
     # facts, loads and graph
+    @property
+    def league(self) -> TableSet:
+        """Fact table, graph and quarantined lines of one state of the league."""
+        return TableSet(self.spark, self._p("league"), {
+            "fct_game_details": (
+                S.FCT_GAME_DETAILS, ["dim_game_id", "dim_team_id", "dim_player_id"], ["dim_season"]),
+            "vertices": (S.VERTICES, ["identifier", "type"], ["type"]),
+            "edges": (S.EDGES, S.EDGE_KEY, ["edge_type"]),
+            "orphan_game_details": (S.GAME_DETAILS, [], []),
+        })
+
     @property
     def fct_game_details(self) -> VersionedTable:
         return VersionedTable(self.spark, self._p("fct_game_details"), S.FCT_GAME_DETAILS,
@@ -92,6 +123,10 @@ class Warehouse:
     def step_done(self, run: str, key: str, step: str) -> bool:
         return path_exists(self.spark, f"{self._p('_runs')}/{run}/{key}/{step}")
 
+    def keys_run(self, run: str) -> list[str]:
+        """Keys under which a run has finished at least one step."""
+        return list_dirs(self.spark, f"{self._p('_runs')}/{run}")
+
     def mark_step(self, run: str, key: str, step: str) -> None:
         touch(self.spark, f"{self._p('_runs')}/{run}/{key}/{step}")
 

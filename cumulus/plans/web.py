@@ -152,14 +152,18 @@ DATELISTS = {
 }
 
 
-def _activity(kind: str, spark: SparkSession, folder: str,
-              end: dt.date | None = None, start: dt.date = HISTORY_START) -> DataFrame:
-    ev = events_between(spark, folder, start, end)
+def activity_rows(kind: str, events: DataFrame, devices: DataFrame) -> DataFrame:
+    """``(keys, day)`` rows of a date list, repeats allowed."""
     if kind == "user":
-        return user_days(ev)
+        return user_days(events)
     if kind in ("user_browser", "user_device_type"):
-        return user_device_days(ev, read_source(spark, folder, "devices"), DATELISTS[kind][0][1])
-    return host_days(ev)
+        return user_device_days(events, devices, DATELISTS[kind][0][1])
+    return host_days(events)
+
+
+def _activity(kind: str, spark: SparkSession, folder: str,
+              end: dt.date | None = None, start: dt.date = HISTORY_START) -> DataFrame:
+    return activity_rows(kind, events_between(spark, folder, start, end), read_source(spark, folder, "devices"))
 
 
 def datelist_step(
@@ -183,7 +187,7 @@ def datelist_step(
     else:
         raise FileNotFoundError(f"snapshot {prev_day} missing in {table.path}")
     today = activity.where(F.col("day") == F.lit(day)).select(*keys)
-    table.write(cumulate_datelist(previous, today, keys, day, list_col))
+    table.write(cumulate_datelist(previous, today, keys, day, list_col), periods=[{"date": day}])
     return read_date_partition(table, day)
 
 
@@ -206,7 +210,8 @@ def datelist_backfill_job(
         start += dt.timedelta(days=1)
     if start <= through:
         per_key = active_days_per_key(activity, keys, through)
-        table.write(snapshots_from_days(per_key, keys, through, list_col, since=start))
+        days = [{"date": start + dt.timedelta(days=i)} for i in range((through - start).days + 1)]
+        table.write(snapshots_from_days(per_key, keys, through, list_col, since=start), periods=days)
 
 
 def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> Warehouse:
@@ -219,8 +224,8 @@ def _datelist_day(kind: str, spark, folder, day, warehouse):
     table = getattr(wh, table_name)
     if warehouse is None and day > HISTORY_START:
         before = day - dt.timedelta(days=1)
-        datelist_backfill_job(table, _activity(kind, spark, folder, end=before), keys, list_col,
-                              before)
+        earlier = _activity(kind, spark, folder, end=before)
+        table.write(backfill_datelist(earlier, keys, before, list_col, latest_only=True), periods=[{"date": before}])
     today = _activity(kind, spark, folder, start=day, end=day)
     return datelist_step(table, today, keys, list_col, day)
 
@@ -348,14 +353,16 @@ def metric_array_step(
     part = {"month_start": month.isoformat(), "metric_name": metric_name}
     existing = table.read_partition(**part) if table.has_partition(**part) else None
     todays = daily.where(F.col("day") == F.lit(day)).select(*keys, "value")
-    table.write(update_metric_array(existing, todays, keys, metric_name, day))
+    table.write(update_metric_array(existing, todays, keys, metric_name, day), periods=[part])
     return table.read_partition(**part)
 
 
-def stored_days(table: PartitionedTable, metric_name: str) -> dict[dt.date, int]:
-    """Days that the stored arrays of a metric hold, by month."""
-    rows = table.read().where(F.col("metric_name") == metric_name).groupBy("month_start").agg(
-        F.min(F.size("metric_array")).alias("days"))
+def stored_days(table: PartitionedTable, metric_name: str, month: dt.date | None = None) -> dict[dt.date, int]:
+    """Days that the stored arrays of a metric hold, by month or for one month only."""
+    rows = table.read().where(F.col("metric_name") == metric_name)
+    if month is not None:
+        rows = rows.where(F.col("month_start") == F.lit(month))
+    rows = rows.groupBy("month_start").agg(F.min(F.size("metric_array")).alias("days"))
     return {r["month_start"]: r["days"] for r in rows.collect()}
 
 
@@ -396,8 +403,9 @@ def _metric_day(kind, spark, folder, day, warehouse):
     wh = _warehouse(spark, f"{kind}_metric_array_day", warehouse)
     table = getattr(wh, table_name)
     month = day.replace(day=1)
-    if warehouse is None and day.day > 1:
-        before = day - dt.timedelta(days=1)
+    before = day - dt.timedelta(days=1)
+    # Days that the stored arrays of this month lack are filled in first.
+    if day.day > 1 and stored_days(table, metric, month).get(month, 0) < before.day:
         metric_array_backfill_job(table, daily_fn(events_between(spark, folder, month, before)),
                                   keys, metric, before)
     today = daily_fn(events_between(spark, folder, start=day, end=day))

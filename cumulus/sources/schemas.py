@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -25,7 +26,7 @@ BOX_SCORE_COUNTS = [
 
 
 STRING, INT, BIGINT, FLOAT = StringType(), IntegerType(), LongType(), FloatType()
-DOUBLE, DATE, BOOL = DoubleType(), DateType(), BooleanType()
+DOUBLE, DATE, BOOL, BINARY = DoubleType(), DateType(), BooleanType(), BinaryType()
 ID = DecimalType(38, 0)
 TS_NTZ = TimestampNTZType()
 
@@ -101,11 +102,19 @@ USER_ARRAY_METRICS = schema(
 HOST_ACTIVITY_REDUCED = schema(
     ("host", STRING), ("month_start", DATE), ("metric_name", STRING), ("metric_array", COUNTS),
 )
+LATE_USER_HITS = schema(
+    ("user_id", ID), ("day", DATE), ("hits_before", BIGINT), ("hits_after", BIGINT), ("batch", STRING))
+LATE_HOST_HITS = schema(
+    ("host", STRING), ("day", DATE), ("hits_before", BIGINT), ("hits_after", BIGINT), ("batch", STRING))
+USER_NUMBERS = schema(("user_id", ID), ("number", BIGINT), ("first_day", DATE))
+DAILY_VISITORS = schema(("host", STRING), ("bucket", BIGINT), ("users", BINARY), ("day", DATE))
+HOST_AUDIENCES = schema(("host", STRING), ("users", BINARY))
 VERTICES = schema(("identifier", STRING), ("type", STRING), ("properties", STRING))
 EDGES = schema(
     ("subject_identifier", STRING), ("subject_type", STRING), ("object_identifier", STRING),
     ("object_type", STRING), ("edge_type", STRING), ("properties", STRING),
 )
+EDGE_KEY = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type"]
 FCT_GAME_DETAILS = schema(
     ("dim_game_id", BIGINT), ("dim_game_date", DATE), ("dim_season", INT),
     ("dim_team_id", BIGINT), ("dim_player_id", BIGINT), ("dim_player_name", STRING),

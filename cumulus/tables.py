@@ -19,7 +19,7 @@ same code runs on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,8 +143,12 @@ class PartitionedTable:
         return self._ordered(df)
 
     # -- writing -------------------------------------------------------------
-    def write(self, df: DataFrame) -> None:
-        """Replace the partitions present in ``df`` after checking its keys."""
+    def write(self, df: DataFrame, periods: Iterable[Mapping[str, object]] = ()) -> None:
+        """Replace the partitions present in ``df`` after checking its keys.
+
+        Those of ``periods`` that have no row in ``df`` are replaced as well:
+        they are stored without rows, so that they count as written.
+        """
         # Rebalancing on the partition columns gives each partition a few
         # right-sized files instead of one small file per task; adaptive
         # execution splits a partition that is too large for one task.
@@ -162,6 +166,11 @@ class PartitionedTable:
                 .partitionBy(*self.partition_by)
                 .parquet(self.path)
             )
+            for period in periods:
+                folder = self.partition_path(**period)
+                if not path_exists(self.spark, staging + folder[len(self.path):]):
+                    fields = [f for f in self.schema.fields if f.name not in self.partition_by]
+                    self.spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(folder)
         finally:
             remove_own_folder(self.spark, staging)
 
@@ -226,6 +235,53 @@ class VersionedTable:
         return v
 
 
+class TableSet:
+    """Several tables that are replaced together, one committed release at a time.
+
+    Every release has a folder of its own with all tables.  Readers take the
+    newest one whose marker is there, so they see either all new tables or all
+    old ones, wherever a run stops.
+    """
+
+    MARKER = "_COMMITTED"
+
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, tuple[StructType, Sequence[str], Sequence[str]]]):
+        """``tables``: schema, key and partition columns by name."""
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.tables = dict(tables)
+
+    def _releases(self) -> list[str]:
+        return [d for d in list_dirs(self.spark, self.path) if d.startswith("release=")]
+
+    def current(self) -> str | None:
+        """Folder of the release in force."""
+        done = [r for r in self._releases() if path_exists(self.spark, f"{self.path}/{r}/{self.MARKER}")]
+        return f"{self.path}/{done[-1]}" if done else None
+
+    def read(self, name: str) -> DataFrame:
+        release = self.current()
+        if release is None:
+            raise FileNotFoundError(f"no committed release of {self.path}")
+        schema = self.tables[name][0]
+        return self.spark.read.schema(schema).parquet(f"{release}/{name}").select(*schema.fieldNames())
+
+    def replace(self, rows: Mapping[str, DataFrame]) -> None:
+        """Write all tables as the next release; it takes force only if every key holds."""
+        if set(rows) != set(self.tables):
+            raise ValueError(f"a release needs exactly the tables {sorted(self.tables)}")
+        number = max([int(r.split("=")[1]) for r in self._releases()], default=0) + 1
+        release = f"{self.path}/release={number:06d}"
+        for name, df in rows.items():
+            schema, keys, partition_by = self.tables[name]
+            df = df.select(*schema.fieldNames())
+            if partition_by:
+                df = df.hint("rebalance", *partition_by)
+            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{release}/{name}")
+            assert_keys(self.spark.read.schema(schema).parquet(f"{release}/{name}"), keys, f"{release}/{name}")
+        touch(self.spark, f"{release}/{self.MARKER}")
+
+
 class AppendTable:
     """A Parquet table that only grows (vertices, edges, quarantine)."""
 
