@@ -3,20 +3,20 @@
 Each text's set of five-word shingles is summarised by min-max hashing: every
 permutation gives both its least and its greatest value, two signature entries
 for one evaluation.  Texts that agree on all entries of a band meet in a
-bucket.  Small sets, whose extremes are less independent, also meet by the
-shingles they have in common.  Links are confirmed on the full sets.
+bucket.  Links are confirmed on the full sets; an exact search among the rarest
+shingles finds those that no bucket shows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.llm.rare_first import open_pairs, rare_prefixes
 from cumulus.llm.staging import stored
 from cumulus.llm.words import WORD_BASE, mix, pieces, shingle_sets
 from cumulus.operators.graph import linked_components
@@ -29,10 +29,6 @@ SIMILAR = 75
 #: with 0.16; of very few shingles, less often.
 PERMUTATIONS, PER_BAND = 126, 3
 BANDS = PERMUTATIONS // PER_BAND
-#: Sets of up to so many shingles find all similar ones among themselves.
-FEW = 11
-#: Members of a bucket compared with all others at first; then ever more.
-HUBS = 16
 
 _random = np.random.default_rng(41)
 _FACTORS = _random.integers(0, 2**31, (PERMUTATIONS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -54,28 +50,6 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix(key).view(np.int64)
 
 
-def common_keys(shingles: np.ndarray) -> np.ndarray:
-    """One bucket key per part of a small set that a similar set can share with it.
-
-    Similar sets have at least ``SIMILAR`` hundredths of each in common, so
-    what they have in common is a key of both.
-    """
-    n = len(shingles)
-    values = mix(shingles + np.uint64(WORD_BASE))
-    left_out = [
-        values[np.array(list(combinations(range(n), k)), np.int64)].sum(axis=1, dtype=np.uint64)
-        for k in range((100 - SIMILAR) * n // 100 + 1)]
-    return mix(values.sum(dtype=np.uint64) - np.concatenate(left_out)).view(np.int64)
-
-
-def bucket_keys(shingles: np.ndarray) -> np.ndarray:
-    """All keys under which a set looks for similar ones; none for an empty set."""
-    if not len(shingles):
-        return np.empty(0, np.int64)
-    bands = band_keys(shingles)
-    return np.concatenate([bands, common_keys(shingles)]) if len(shingles) <= FEW else bands
-
-
 def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``(id, size, set_a, set_b, buckets)``: the shingle set's size, 128-bit print and bucket keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +58,7 @@ def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             with np.errstate(over="ignore"):
                 prints = [(int(s.sum(dtype=np.uint64).view(np.int64)),
                            int(mix(s + np.uint64(WORD_BASE)).sum(dtype=np.uint64).view(np.int64))) for s in sets]
-            keys = [bucket_keys(s) for s in sets]
+            keys = [band_keys(s) if len(s) else np.empty(0, np.int64) for s in sets]
             ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(doc_id), pa.array([len(s) for s in sets], pa.int64()),
@@ -122,52 +96,35 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ``component_id`` is the smallest id reachable over links of similarity 0.75
     or more, ``kept`` marks the one document of each group with that id.  Texts
     with equal sets count as one, so copies cost nothing more.  In a bucket
-    every text is first compared with one other; only members still in
-    different groups are compared further, until no pair is left out.  Texts
-    without words, and rows with a null id, are linked with nothing and kept.
-    Ids should not repeat; of rows that share one, one text is confirmed.
+    every text is compared with one other, which joins nearly all copies to
+    their groups.  What is left are pairs of different groups; those that can
+    still be similar share one of their rarest shingles, and all of them are
+    compared, also where no bucket brought them together.  Texts without words,
+    and rows with a null id, are linked with nothing and kept.  Ids should not
+    repeat; of rows that share one, one text is confirmed.
     """
     sized = stored(signatures(docs, doc_id, text), "near-signatures")
     named = sized.where("size > 0 and id is not null")
     sets = stored(named.groupBy("set_a", "set_b").agg(F.min("id").alias("rep")), "near-sets")
     reps = named.join(sets.select(F.col("rep").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"])
-    entries = reps.select("id", "size", F.explode("buckets").alias("bucket"))
+    entries = reps.select("id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("hub"))
-    members = stored(entries.join(buckets.where("members > 1"), "bucket"), "near-buckets")
-    involved = members.select("id").distinct()
-    texts = stored(
-        docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(involved, "id"),
-        "near-texts")
-
-    pairs = members.where("id != hub").groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b"))
-    tested = stored(pairs, "near-pairs")
-    links = stored(confirmed(tested, texts), "near-links")
-    hubs = HUBS
-    while True:
-        groups = linked_components(links, "a", "b")
-        labelled = members.drop("hub").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "label", F.coalesce("component_id", "id")).drop("component_id")
-        split = labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-        open_ = stored(labelled.join(split.select("bucket"), "bucket"), "near-open")
-        largest = open_.agg(F.max("members")).first()[0]
-        if largest is None:
-            break
-        # A share of the members, by hash, so that about ``hubs`` are compared with all.
-        share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("members") < F.lit(hubs << 30)
-        one = open_.where(share | (F.col("members") <= hubs)).select(
-            "bucket", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
-        pairs = (
-            open_.join(one, "bucket")
-            .where("label != label_b")
-            .where(100 * F.least("size", "size_b") >= SIMILAR * F.greatest("size", "size_b"))
-            .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        )
-        new = stored(pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
-        links = links.unionByName(stored(confirmed(new, texts), "near-links"))
-        if largest <= hubs:
-            groups = linked_components(links, "a", "b")
-            break
-        tested, hubs = tested.unionByName(new), hubs * HUBS
+    pairs = entries.join(buckets.where("members > 1"), "bucket").where("id != hub").groupBy(F.col("id").alias("a")).agg(
+        F.min("hub").alias("b"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropDuplicates(["id"])
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        some = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        return stored(confirmed(pairs, texts.join(some, "id", "left_semi"), SHINGLE, SIMILAR), "near-links")
+
+    links = linked(stored(pairs, "near-pairs"))
+    groups = linked_components(links, "a", "b").withColumnRenamed("node", "id")
+    prefixes = rare_prefixes(docs, doc_id, text, SHINGLE, SIMILAR).dropDuplicates(["id"])
+    rare = prefixes.join(sets.select(F.col("rep").alias("id")), "id", "left_semi").select(
+        "id", "size", F.inline(F.col("prefixes")[0]))
+    labelled = rare.join(groups, "id", "left").withColumn("label", F.coalesce("component_id", "id")).drop("component_id")
+    rest = stored(open_pairs(stored(labelled, "near-rare"), SIMILAR), "near-open")
+    groups = linked_components(links.unionByName(linked(rest)), "a", "b")
     return (
         sized.join(sets, ["set_a", "set_b"], "left")
         .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
