@@ -146,8 +146,9 @@ def ablation(rows: DataFrame, policy: Policy) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows of ``docs`` that pass the policy, with their own columns only."""
-    judged = ledger(docs.select(F.struct(*docs.columns).alias("row"), F.col("text")))
-    return judged.where(passes(policy)).select("row.*")
+    others = [c for c in docs.columns if c != "text"]
+    judged = ledger(docs.select(F.struct(*others).alias("row"), F.col("text")))
+    return judged.where(passes(policy)).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
