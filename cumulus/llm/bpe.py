@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from cumulus.llm.idle import forgets_when_idle
 from cumulus.llm.words import BLOCK, pieces
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept per worker; a full cache is emptied, which changes no result.
-CACHED = 800_000
+CACHED = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -84,6 +85,11 @@ class Codec:
         self.words: dict[str, tuple[int, ...]] = {}
         self.first, self.rest = _Units(self, ""), _Units(self, " ")
 
+    def forget(self) -> None:
+        """Empty the caches; results stay the same."""
+        for cache in (self.words, self.first, self.rest):
+            cache.clear()
+
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Token ids of one pre-token.
 
@@ -207,10 +213,11 @@ def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
-        for batch in pieces(batches, text, BLOCK):
-            ids = [own.encode(t or "") for t in batch.column(text).to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield _append(batch, out, pa.ListArray.from_arrays(offsets, np.concatenate(ids)))
+        with forgets_when_idle(own.forget):
+            for batch in pieces(batches, text, BLOCK):
+                ids = [own.encode(t or "") for t in batch.column(text).to_pylist()]
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield _append(batch, out, pa.ListArray.from_arrays(offsets, np.concatenate(ids)))
 
     return docs.mapInArrow(run, _with(docs.schema, out, ArrayType(IntegerType())))
 
@@ -221,10 +228,11 @@ def decode(rows: DataFrame, definition: str, tokens: str = "tokens", out: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
-        for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
-                yield _append(part, out, own.decode_all(part.column(tokens)))
+        with forgets_when_idle(own.forget):
+            for batch in batches:
+                for a in range(0, batch.num_rows, 500):
+                    part = batch.slice(a, 500)
+                    yield _append(part, out, own.decode_all(part.column(tokens)))
 
     return rows.mapInArrow(run, _with(rows.schema, out, StringType()))
 
