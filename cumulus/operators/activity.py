@@ -305,3 +305,40 @@ def sessions(requests: DataFrame, key: str, time: str, hosts: str, gap: dt.timed
              F.size(F.array_distinct(F.flatten(F.collect_list("_hosts")))).cast("bigint").alias("hosts"))
         .drop("_session")
     )
+
+
+def path_steps(requests: DataFrame, key: str, time: str, page: str, pages: Sequence[str], limit: dt.timedelta) -> DataFrame:
+    """When each key first reached each step of an ordered path of pages.
+
+    A request for page k counts if the key reached step k - 1 before it, by at
+    most ``limit``; of all earlier requests only the last one that reached that
+    step has to be known, so every step is one running value over the same
+    sorted requests.  Returns ``(key, step, reached_at)``, steps from 1.
+    """
+    wanted = requests.where(F.col(page).isin(*pages) & F.col(key).isNotNull() & F.col(time).isNotNull())
+    rows = wanted.groupBy(key, time).agg(F.collect_set(page).alias("_pages"))
+    before = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    for i, name in enumerate(pages, 1):
+        reached = F.array_contains("_pages", name)
+        if i > 1:
+            last = F.last(F.when(F.col(f"_{i - 1}"), F.col(time)), ignorenulls=True).over(before)
+            reached = reached & F.coalesce(F.col(time) - last <= F.lit(limit), F.lit(False))
+        rows = rows.withColumn(f"_{i}", reached)
+    steps = F.array(*[
+        F.struct(F.lit(i).alias("step"), F.when(F.col(f"_{i}"), F.col(time)).alias("at")) for i in range(1, len(pages) + 1)])
+    return rows.select(key, F.inline(steps)).where("at is not null").groupBy(key, "step").agg(F.min("at").alias("reached_at"))
+
+
+def last_source(requests: DataFrame, key: str, time: str, source: str, goal: str, window: dt.timedelta) -> DataFrame:
+    """The source that last brought each key to its goals.
+
+    ``goal`` marks the requests that reach one.  Returns ``(key, time, source)``
+    for every key and time with a goal; ``source`` is that of the latest request
+    that has one, at that time or up to ``window`` before, else null.
+    """
+    rows = requests.where(F.col(key).isNotNull() & F.col(time).isNotNull() & (F.col(goal) | F.col(source).isNotNull()))
+    rows = rows.groupBy(key, time).agg(F.bool_or(goal).alias("_goal"), F.min(source).alias("_source"))
+    so_far = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    seen = F.when(F.col("_source").isNotNull(), F.struct(F.col(time).alias("at"), "_source"))
+    rows = rows.withColumn("_last", F.last(seen, ignorenulls=True).over(so_far)).where("_goal")
+    return rows.select(key, time, F.when(F.col(time) - F.col("_last.at") <= F.lit(window), F.col("_last._source")).alias(source))

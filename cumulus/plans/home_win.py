@@ -136,6 +136,9 @@ def home_win_model(spark: SparkSession, folder: str) -> DataFrame:
     feats = game_features(read_source(spark, folder, "games")).where(F.col("label").isNotNull())
     train = feats.where(F.col("season").between(*TRAIN_SEASONS)).cache()
     score = feats.where(F.col("season").between(*SCORE_SEASONS))
+    if train.isEmpty():
+        # Without a game to learn from, either side is as likely to win.
+        return score.select("game_id", F.lit(0.5).alias("home_win_probability"))
     model = _pipeline(choose_regularization(train, TRAIN_SEASONS[1])).fit(train)
     return model.transform(score).select(
         "game_id", _probability(F.col("probability")).alias("home_win_probability")

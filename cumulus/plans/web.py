@@ -23,6 +23,8 @@ from cumulus.operators.activity import (
     datelist_bitmask,
     daily_activity,
     growth_accounting,
+    last_source,
+    path_steps,
     rolling_active_counts,
     sessions,
     snapshots_from_days,
@@ -329,6 +331,34 @@ def user_sessions(spark: SparkSession, folder: str,
     return sessions(requests, "user_id", "time", "hosts", gap)
 
 
+def requested_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed-in requests with their local ``time`` and ``page``, the first part of the path."""
+    page = F.regexp_extract("url", r"^/([^/?&#]*)", 1)
+    return read_source(spark, folder, "web_events").select(
+        "user_id", "referrer", local_timestamp("event_time").alias("time"),
+        F.when(F.col("url").startswith("/"), page).alias("page")).where("user_id is not null and time is not null")
+
+
+def user_path_steps(spark: SparkSession, folder: str, pages: tuple[str, ...] = ("pricing", "signup", "checkout"),
+                    limit: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """When each user first reached each page of a path, at most ``limit`` after the page before."""
+    return path_steps(requested_pages(spark, folder), "user_id", "time", "page", pages, limit)
+
+
+def checkout_sources(spark: SparkSession, folder: str, page: str = "checkout",
+                     window: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """Checkouts and their users per day and outside site that last sent the user."""
+    site = F.regexp_extract("referrer", r"^.*?://([^/?#]*)", 1)
+    requests = requested_pages(spark, folder).select(
+        "user_id", "time", F.coalesce(F.col("page") == page, F.lit(False)).alias("goal"),
+        F.when(site != "", site).alias("site"))
+    own = read_source(spark, folder, "web_events").select(F.col("host").alias("site"), F.lit(True).alias("_own")).distinct()
+    requests = requests.join(own, "site", "left").withColumn("source", F.when(F.col("_own").isNull(), F.col("site")))
+    return last_source(requests, "user_id", "time", "source", "goal", window).groupBy(
+        F.col("time").cast("date").alias("day"), F.coalesce("source", F.lit("(direct)")).alias("source")
+    ).agg(F.count(F.lit(1)).alias("checkouts"), F.countDistinct("user_id").alias("users"))
+
+
 # -- monthly hit arrays -------------------------------------------------------
 METRICS = {
     "user": (["user_id"], USER_HITS, "array_metrics", user_daily_hits),

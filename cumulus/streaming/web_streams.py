@@ -12,6 +12,7 @@ committed batch, so rows are neither lost nor counted twice.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,17 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.time import local_timestamp, wall_clock_instant
-from cumulus.plans.web import USER_HITS
+from cumulus.operators.metrics import backfill_metric_array
+from cumulus.plans.web import HISTORY_START, SPAN_END, USER_HITS
 from cumulus.session import new_run_dir
 from cumulus.sources.readers import stream_source
 from cumulus.sources.schemas import (
-    BIGINT, COUNTS, DATE, DATES, ID, INT, STRING, TS_NTZ, WEB_EVENTS, schema,
+    BIGINT, DATE, ID, STRING, TS_NTZ, WEB_EVENTS, schema,
 )
 from cumulus.tables import PartitionedTable, path_exists
 
 # Rows up to three days late must count; one more day of state is margin.
 LATE_DELAY = "4 days"
-USER_BUCKETS = 64
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -49,9 +52,9 @@ def _paths(spark: SparkSession, name: str, root: str | None) -> StreamPaths:
     return StreamPaths((root or new_run_dir(spark, name)).rstrip("/"))
 
 
-def timed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
-    """The request stream with ``ts_ntz``, ``day`` and the watermarked ``ts``."""
+def timed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                 late: str = LATE_DELAY) -> DataFrame:
+    """The request stream with ``ts_ntz``, ``day`` and ``ts``; rows up to ``late`` behind still count."""
     s = stream_source(spark, folder, "web_events", max_files_per_trigger)
     ts_ntz = local_timestamp("event_time")
     return s.select(
@@ -59,14 +62,18 @@ def timed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
         ts_ntz.alias("ts_ntz"),
         ts_ntz.cast("date").alias("day"),
         wall_clock_instant(ts_ntz).alias("ts"),
-    ).withWatermark("ts", LATE_DELAY)
+    ).withWatermark("ts", late)
 
 
 def _run(writer, checkpoint: str) -> None:
+    """Process all files that are there; warns of rows that came too late to count."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    lost = sum(o.numRowsDroppedByWatermark for p in q.recentProgress for o in p.stateOperators)
+    if lost:
+        log.warning("%d rows came later than the watermark allows and were not counted", lost)
 
 
 def upsert_partitions(table: PartitionedTable, updates: DataFrame, keys: list[str],
@@ -147,92 +154,51 @@ def stream_host_daily_hits(spark: SparkSession, folder: str, root: str | None =
     return sink.read()
 
 
-# -- user date list --------------------------------------------------------------
-USER_DATES = schema(("user_id", ID), ("dates_active", DATES), ("bucket", INT))
-
+# -- users' daily hits -----------------------------------------------------------
+USER_DAY_HITS = schema(("user_id", ID), ("day", DATE), ("hits", BIGINT), ("batch", BIGINT))
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(USER_BUCKETS)).cast("int")
 
+def user_day_hits(spark: SparkSession, folder: str, name: str, root: str | None = None,
+                  max_files_per_trigger: int | None = None, late: str = LATE_DELAY) -> DataFrame:
+    """Hits per user and day of the whole stream; a null user stands for anonymous requests.
 
-def stream_user_datelist(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each user's distinct active days, newest first, upserted by user.
-
-    The sink is split into hash buckets of users so a micro-batch rewrites
-    only the buckets it touches.  ``date`` is the newest day in the sink.
+    Every micro-batch stores only the counts it has changed, in a folder of its
+    own that a replay replaces.  Counts only grow, so the greatest one of a user
+    and day is the newest.
     """
-    p = _paths(spark, "stream_user_datelist", root)
-    sink = PartitionedTable(spark, p.sink, USER_DATES, ["bucket"], ["user_id"])
-    s = timed_stream(spark, folder, max_files_per_trigger).where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    days = s.groupBy("user_id", F.window("ts", "1 day")).agg(F.min("day").alias("day"))
-
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        j = old.join(new.select("user_id", F.col("dates_active").alias("_new")), "user_id", "full")
-        return j.select(
-            "user_id",
-            F.sort_array(F.array_distinct(F.concat(
-                F.coalesce("dates_active", F.array().cast("array<date>")),
-                F.coalesce("_new", F.array().cast("array<date>")))), asc=False).alias("dates_active"),
-            _bucket("user_id").alias("bucket"),
-        )
+    p = _paths(spark, name, root)
+    s = timed_stream(spark, folder, max_files_per_trigger, late).where(F.col("ts").isNotNull())
+    daily = s.groupBy("user_id", F.window("ts", "1 day")).agg(
+        F.min("day").alias("day"), F.count(F.lit(1)).alias("hits"))
 
-    def sink_batch(batch: DataFrame, _batch_id: int) -> None:
-        per_user = batch.groupBy("user_id").agg(
-            F.sort_array(F.collect_set("day"), asc=False).alias("dates_active")
-        ).withColumn("bucket", _bucket("user_id"))
-        upsert_partitions(sink, per_user, ["user_id"], merge)
+    def sink_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select("user_id", "day", "hits").write.mode("overwrite").parquet(f"{p.sink}/batch={batch_id}")
 
-    _run(days.writeStream.outputMode("update").foreachBatch(sink_batch), p.checkpoint)
-    table = sink.read()
-    newest = table.agg(F.max(F.col("dates_active")[0])).first()[0]
-    return table.select("user_id", "dates_active", F.lit(newest).cast("date").alias("date"))
+    _run(daily.writeStream.outputMode("update").foreachBatch(sink_batch), p.checkpoint)
+    stored = PartitionedTable(spark, p.sink, USER_DAY_HITS, ["batch"]).read()
+    return stored.groupBy("user_id", "day").agg(F.max("hits").alias("value"))
 
 
-# -- user metric arrays ----------------------------------------------------------
-USER_MONTH_ARRAYS = schema(
-    ("user_id", ID), ("month_start", DATE), ("metric_name", STRING), ("metric_array", COUNTS),
-)
+def stream_user_datelist(spark: SparkSession, folder: str, root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's distinct active days within the history, newest first.
+
+    ``date`` is the newest day of any request in the stream, anonymous ones
+    included.
+    """
+    days = user_day_hits(spark, folder, "stream_user_datelist", root, max_files_per_trigger).where(
+        F.col("day").between(HISTORY_START, SPAN_END))
+    newest = days.agg(F.max("day").alias("date"))
+    lists = days.where("user_id is not null").groupBy("user_id").agg(
+        F.sort_array(F.collect_set("day"), asc=False).alias("dates_active"))
+    return lists.join(F.broadcast(newest))  # one row
 
 
 def stream_user_metric_array(spark: SparkSession, folder: str, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per user and month: full-month arrays of daily hits, upserted by key."""
-    p = _paths(spark, "stream_user_metric_array", root)
-    sink = PartitionedTable(spark, p.sink, USER_MONTH_ARRAYS, ["month_start", "metric_name"],
-                            ["user_id", "month_start", "metric_name"])
-    s = timed_stream(spark, folder, max_files_per_trigger).where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    daily = s.groupBy("user_id", F.window("ts", "1 day")).agg(
-        F.min("day").alias("day"), F.count(F.lit(1)).alias("hits"))
-
-    def month_arrays(values: DataFrame, old_col: str | None) -> F.Column:
-        n = F.dayofmonth(F.last_day("month_start"))
-        old = F.col(old_col) if old_col else F.lit(None).cast("array<bigint>")
-        return F.transform(
-            F.sequence(F.lit(1), n),
-            lambda i: F.coalesce(F.try_element_at("_m", i), F.try_element_at(old, i),
-                                 F.lit(0).cast("bigint")),
-        )
-
-    def sink_batch(batch: DataFrame, _batch_id: int) -> None:
-        per_month = batch.groupBy("user_id", F.trunc("day", "month").alias("month_start")).agg(
-            F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("day"), "hits"))).alias("_m")
-        ).withColumn("metric_name", F.lit(USER_HITS))
-        fresh = per_month.select("user_id", "month_start", "metric_name",
-                                 month_arrays(per_month, None).alias("metric_array"), "_m")
-
-        def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-            k = ["user_id", "month_start", "metric_name"]
-            j = old.select(*k, F.col("metric_array").alias("_old")).join(new, k, "full")
-            return j.select(*k, F.when(F.col("_m").isNull(), F.col("_old")).otherwise(
-                month_arrays(j, "_old")).alias("metric_array"))
-
-        upsert_partitions(sink, fresh, ["user_id", "month_start", "metric_name"], merge)
-
-    _run(daily.writeStream.outputMode("update").foreachBatch(sink_batch), p.checkpoint)
-    return sink.read()
+    """Per user and month: full-month arrays of daily hits."""
+    days = user_day_hits(spark, folder, "stream_user_metric_array", root, max_files_per_trigger)
+    return backfill_metric_array(days.where("user_id is not null"), ["user_id"], USER_HITS, SPAN_END)
 
 
 # -- hourly active users ---------------------------------------------------------

@@ -9,6 +9,7 @@ from cumulus.operators.graph import linked_components
 from cumulus.plans import actors, league_graph, runs, web
 from cumulus.plans.warehouse import Warehouse, dates_present
 from cumulus.streaming import web_streams
+from tables import write_tables
 
 D = dt.date
 
@@ -95,3 +96,16 @@ def test_stream_of_a_folder_table(spark, odd, tmp_path):
     events.repartition(3).write.parquet(f"{tmp_path}/t/web_events.parquet")
     got = web_streams.stream_web_events_dedup(spark, f"{tmp_path}/t", root=f"{tmp_path}/r")
     assert got.count() == web_streams.stream_web_events_dedup(spark, odd, root=f"{tmp_path}/q").count() > 0
+
+
+def test_yearly_run_equals_the_backfill_and_its_history(spark, tmp_path):
+    # Made-up film credits with a year without films.
+    films = [("A", "a", f"film {y}", y, 10, rating, f"f{y}") for y, rating in ((2000, 8.5), (2001, 8.2), (2003, 5.0))]
+    folder = write_tables(spark, tmp_path / "in", actor_films=films)
+    root = str(tmp_path / "wh")
+    for year in (2002, 2003, 2003):
+        runs.yearly_actors_run(spark, folder, year, warehouse=root)
+    wh = Warehouse(spark, root)
+    got = sorted((r.start_year, r.end_year, r.quality_class, r.is_active) for r in wh.actors_history_scd.read().collect())
+    assert got == [(2000, 2001, "star", True), (2002, 2002, "star", False), (2003, 2003, "bad", True)]
+    assert sorted((r.current_year, len(r.films)) for r in wh.actors.read().collect()) == [(2000, 1), (2001, 2), (2002, 2), (2003, 3)]
