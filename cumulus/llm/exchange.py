@@ -41,13 +41,15 @@ class Chunks:
         self.answers = spark.createDataFrame([], ANSWER)
         self.steps = 0
 
-    def ask(self, keys_of: Ask, name: str) -> None:
+    def ask(self, keys_of: Ask, name: str, repeats: bool = False) -> None:
         """Send every chunk's keys and store the answers as the next step.
 
         ``keys_of`` gets a chunk and earlier answers; it returns sorted
         distinct keys and the least owner of each in the chunk, or no owners.
         The answer is whether a smaller owner holds the key in another chunk,
-        or, without owners, whether any other chunk holds it.
+        or, without owners, whether any other chunk holds it.  With
+        ``repeats``, a flag for each key takes the owner's place: whether its
+        chunk holds it more than once, which makes the answer yes as well.
         """
         ranges, step, doc_id, text = self.ranges, self.steps, self.doc_id, self.text
 
@@ -66,8 +68,11 @@ class Chunks:
 
         def compare(table: pa.Table) -> pa.Table:
             keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-            owners = [np.frombuffer(o, np.int64) for o in table["owners"].to_pylist()]
-            hits = smaller_elsewhere(keys, owners) if len(owners[0]) else found_elsewhere(keys)
+            owners = [np.frombuffer(o, bool if repeats else np.int64) for o in table["owners"].to_pylist()]
+            if repeats:
+                hits = (found | again for found, again in zip(found_elsewhere(keys), owners))
+            else:
+                hits = smaller_elsewhere(keys, owners) if len(owners[0]) else found_elsewhere(keys)
             return pa.Table.from_arrays([
                 table["_chunk"], table["_range"], pa.array([step] * len(keys), pa.int32()),
                 pa.array([np.packbits(h).tobytes() for h in hits], pa.binary()),

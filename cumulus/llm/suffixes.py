@@ -204,22 +204,20 @@ def remove_repeated_strings(docs: DataFrame, text: str = "text", doc_id: str = "
     def ask_landmarks(table: pa.Table, _: Answers) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(landmarks(*text_bytes(table[text]))[0]), np.empty(0, np.int64)
 
-    def find(data: np.ndarray, offsets: np.ndarray, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted strings, the beginnings of their classes, and a hash per class."""
-        starts, begins = classes(data, offsets, candidates(data, offsets, answers, ranges))
-        return starts, begins, window_hashes(data, LENGTH)[starts[begins]]
-
     def ask_strings(table: pa.Table, answers: Answers) -> tuple[np.ndarray, np.ndarray]:
-        return np.sort(find(*text_bytes(table[text]), answers)[2]), np.empty(0, np.int64)
+        """A hash per class of equal strings, and whether the class has several of them."""
+        data, offsets = text_bytes(table[text])
+        starts, begins = classes(data, offsets, candidates(data, offsets, answers, ranges))
+        first = np.flatnonzero(begins)
+        keys, which = np.unique(window_hashes(data, LENGTH)[starts[first]], return_inverse=True)
+        return keys, np.bincount(which, np.diff(np.append(first, len(starts))), len(keys)) > 1
 
     def cut(table: pa.Table, answers: Answers) -> pa.Table:
+        """Remove the strings whose class has been found at several places."""
         data, offsets = text_bytes(table[text])
-        starts, begins, keys = find(data, offsets, answers)
-        order = np.argsort(keys)
-        elsewhere = np.zeros(len(keys), bool)
-        elsewhere[order] = hits_for(keys[order], answers.get(1, {}), ranges)
-        sizes = np.diff(np.append(np.flatnonzero(begins), len(begins)))
-        gone = starts[np.repeat(elsewhere | (sizes > 1), sizes)]
+        starts = candidates(data, offsets, answers, ranges)
+        keys, which = np.unique(window_hashes(data, LENGTH)[starts], return_inverse=True)
+        gone = starts[hits_for(keys, answers.get(1, {}), ranges)[which]]
         change = np.zeros(len(data) + 1, np.int32)
         change[gone] += 1
         np.add.at(change, gone + LENGTH, -1)
@@ -237,7 +235,7 @@ def remove_repeated_strings(docs: DataFrame, text: str = "text", doc_id: str = "
         ], schema.names)
 
     corpus.ask(ask_landmarks, "string-landmarks")
-    corpus.ask(ask_strings, "string-classes")
+    corpus.ask(ask_strings, "string-classes", repeats=True)
     return corpus.finish(cut, schema)
 
 
