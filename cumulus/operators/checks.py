@@ -1,12 +1,16 @@
-"""Data checks: key and domain violations, null profiles."""
+"""Data checks: key and domain violations, null profiles, keys found in data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.session import shared_root
+
 
 def key_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
     """Key values that repeat or have a NULL part.
@@ -72,3 +76,36 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
         (F.col("_rows") - F.col("e._nonnull")).cast("bigint").alias("nulls"),
         F.col("e.distinct_values").cast("bigint").alias("distinct_values"),
     )
+
+
+def minimal_keys(df: DataFrame, columns: Sequence[str], first_rows: int = 20_000) -> list[tuple[str, ...]]:
+    """The smallest sets of ``columns`` whose values tell all distinct rows apart.
+
+    Goes through the sets by size and leaves out every set that holds a known
+    key.  Two rows that agree refute a set wherever they are found, so most
+    sets fall on ``first_rows`` rows, looked at on the Spark driver; what is left
+    of a size is decided over all rows in one job.  NULLs are equal to each
+    other.  Columns hold numbers, text or times.  An empty table has no keys.
+    """
+    shared_root(df.sparkSession)
+    rows = df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
+    first = set(map(tuple, rows.limit(first_rows).collect()))
+    if not first:
+        return []
+    rows = rows.distinct().checkpoint()
+
+    def repeats(part: tuple[int, ...]) -> bool:
+        return len({tuple(r[i] for i in part) for r in first}) < len(first)
+
+    found: list[tuple[int, ...]] = []
+    for size in range(1, len(columns) + 1):
+        open_sets = [p for p in combinations(range(len(columns)), size)
+                     if not any(set(k) <= set(p) for k in found) and not repeats(p)]
+        if not open_sets:
+            continue
+        repeated = [
+            rows.groupBy(*[f"c{i}" for i in part]).count().where("count > 1").limit(1).select(F.lit(n).alias("part"))
+            for n, part in enumerate(open_sets)]
+        refuted = {r.part for r in reduce(DataFrame.unionByName, repeated).collect()}
+        found += [part for n, part in enumerate(open_sets) if n not in refuted]
+    return [tuple(columns[i] for i in part) for part in found]

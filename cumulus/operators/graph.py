@@ -97,6 +97,55 @@ def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
         node, F.coalesce("component_id", node).alias("component_id"))
 
 
+def triangle_counts(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Neighbours and triangles of every linked node, as ``(node, neighbours, triangles)``.
+
+    ``links`` are undirected; repeated and reversed links count once, links of
+    a node to itself not at all.  Every link is directed to the end with more
+    neighbours, so that of ``m`` links at most ``sqrt(2 m)`` leave one node:
+    pairs of links are made there, and never of all neighbours of a hub.
+    """
+    pairs = _cut(links.select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v")).where("u != v").distinct())
+    degrees = pairs.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("neighbours"))
+    end = lambda name: degrees.select(F.col("node").alias(name), F.struct("neighbours", "node").alias(f"{name}_size"))
+    sized = pairs.join(end("u"), "u").join(end("v"), "v")
+    low, high = F.least("u_size", "v_size"), F.greatest("u_size", "v_size")
+    directed = _cut(sized.select(low["node"].alias("low"), high["node"].alias("high")))
+    open_ends = (
+        directed.withColumnRenamed("high", "u").join(directed.withColumnRenamed("high", "v"), "low").where("u < v")
+    )
+    triangles = open_ends.join(pairs, ["u", "v"]).select(F.explode(F.array("low", "u", "v")).alias("node"))
+    counted = triangles.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(counted, "node", "left").select(
+        "node", "neighbours", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
+def shortest_chains(links: DataFrame, starts: DataFrame, a: str, b: str) -> DataFrame:
+    """One shortest way from every start to every node it reaches.
+
+    ``links`` are undirected, ``starts`` has one column of nodes.  Returns
+    ``(start, node, distance, chain)``, the start itself at distance 0.  A round
+    moves only the nodes found in the round before.  Their neighbours are at
+    most one link nearer or farther, so new ones are told by the last two
+    rounds alone.  There are as many rounds as the longest distance.
+    """
+    start = F.col(starts.columns[0])
+    ways = links.select(F.col(a).alias("node"), F.col(b).alias("next")).where("node != next")
+    ways = _cut(ways.unionByName(ways.select(F.col("next").alias("node"), F.col("node").alias("next"))).distinct())
+    newest = _cut(starts.where(start.isNotNull()).distinct().select(
+        start.alias("start"), start.alias("node"), F.array(start).alias("chain")))
+    found = known = newest
+    while not newest.isEmpty():
+        reached = newest.join(ways, "node").groupBy("start", F.col("next").alias("node")).agg(F.min("chain").alias("chain"))
+        before, newest = newest, _cut(
+            reached.join(known.select("start", "node"), ["start", "node"], "left_anti")
+            .select("start", "node", F.array_append("chain", F.col("node")).alias("chain")))
+        known = before.unionByName(newest)
+        found = found.unionByName(newest)
+    return found.select("start", "node", (F.size("chain") - 1).alias("distance"), "chain")
+
+
 def pagerank(
     nodes: DataFrame,
     links: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cumulus.functions.time import local_timestamp
 from cumulus.operators.checks import domain_violations as domain_check
 from cumulus.operators.checks import key_violations as key_check
-from cumulus.operators.checks import null_profile
+from cumulus.operators.checks import minimal_keys, null_profile
 from cumulus.operators.facts import line_issue
 from cumulus.plans.actors import credits, snapshots
 from cumulus.plans.warehouse import Warehouse
@@ -34,6 +34,12 @@ DECLARED_KEYS = {
     "actor_films": ["actorid", "filmid"],
     "devices": ["device_id", "browser_type"],
 }
+#: Columns that measure something and so never belong to a key.
+MEASURES = {
+    "actor_films": ["votes", "rating"],
+    "games": ["pts_home", "pts_away", "home_team_wins"],
+    "game_details": ["min", *BOX_SCORE_COUNTS],
+}
 
 
 def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> Warehouse:
@@ -169,3 +175,17 @@ def source_null_profile(spark: SparkSession, folder: str) -> DataFrame:
         part = null_profile(read_source(spark, folder, name), name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every minimal set of columns that identifies the rows of a source table.
+
+    Measures are not searched.  Rows that are equal in all searched columns
+    count as one, so copies of a row do not hide a key.
+    """
+    found = []
+    for name, schema in SOURCES.items():
+        columns = [c for c in schema.names if c not in MEASURES.get(name, [])]
+        for key in minimal_keys(read_source(spark, folder, name), columns):
+            found.append((name, ",".join(key), len(key)))
+    return spark.createDataFrame(found, "table_name string, key_columns string, num_columns int")
