@@ -1,7 +1,8 @@
-"""Correcting stored activity with requests that arrive after their day was processed.
+"""Correcting stored tables with requests and credits that arrive after their period was processed.
 
-Only what the late requests touch is written again: date-list snapshots that
-lack one of their days, and months of hit arrays that hold one of their days.
+Only what late rows touch is written again: date-list snapshots that lack one
+of their days, months of hit arrays that hold one of their days, and yearly
+snapshots from an actor's first late credit on.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 from cumulus.functions.time import event_day
 from cumulus.operators.activity import active_days_per_key, insert_days, snapshots_from_days
 from cumulus.operators.metrics import set_array_slots
+from cumulus.operators.dimensions import scd2_history
+from cumulus.plans import actors as A
 from cumulus.plans import web as W
 from cumulus.plans.warehouse import Warehouse
 from cumulus.tables import PartitionedTable
 
-RUN = "late_requests"
+RUN, CREDITS_RUN = "late_requests", "late_credits"
 
 
 def store_activity(wh: Warehouse, events: DataFrame, devices: DataFrame, through: dt.date) -> None:
@@ -43,6 +46,14 @@ def _fingerprint(rows: DataFrame) -> str:
     return f"{n}-{int(total or 0) % 2**64:016x}"
 
 
+def _start(wh: Warehouse, run: str, batch: str) -> None:
+    """Note the batch as begun, unless another one was left unfinished."""
+    for other in wh.keys_run(run):
+        if other != batch and not wh.step_done(run, other, "finished"):
+            raise RuntimeError(f"late batch {other} has to be finished first")
+    wh.mark_step(run, batch, "started")
+
+
 def correct_datelist(
     table: PartitionedTable, late: DataFrame, keys: list[str], list_col: str, through: dt.date
 ) -> list[dt.date]:
@@ -119,11 +130,8 @@ def apply_late_requests(
     per user and day with late requests.
     """
     batch = _fingerprint(late)
-    for other in wh.keys_run(RUN):
-        if other != batch and not wh.step_done(RUN, other, "finished"):
-            raise RuntimeError(f"late batch {other} has to be finished first")
     if not wh.step_done(RUN, batch, "finished"):
-        wh.mark_step(RUN, batch, "started")
+        _start(wh, RUN, batch)
         rows, before = _in_history(late, through), _in_history(earlier, through)
         for kind in ("user", "host"):
             plan_hits(wh, kind, rows, before, batch)
@@ -136,3 +144,70 @@ def apply_late_requests(
         wh.mark_step(RUN, batch, "finished")
     return wh.late_hits("user_id").read_partition(batch=batch).select(
         "user_id", "day", "hits_before", "hits_after", (F.col("hits_before") == 0).alias("newly_active"))
+
+
+def store_actors(wh: Warehouse, credits: DataFrame, through: int = A.LAST_YEAR, history_through: int = A.SCD_CUTOFF) -> None:
+    """Store the yearly actor snapshots and the type-2 history of the given credits."""
+    A.backfill_job(wh.actors, credits, through)
+    A.history_job(wh.actors_history_scd, A.snapshots(credits, history_through), history_through)
+
+
+def correct_snapshots(table: PartitionedTable, rebuilt: DataFrame, first_late: DataFrame) -> list[int]:
+    """Replace the snapshots of actors with late credits from their first late year on.
+
+    ``first_late`` holds ``(actorid, first_year)``.  Returns the years written
+    again, those in which a rebuilt row differs from the stored one; so a
+    correction that stopped is completed, and a finished one writes nothing.
+    """
+    due = rebuilt.join(first_late, "actorid").where("current_year >= first_year").select(rebuilt.columns)
+    values = F.struct(*[c for c in rebuilt.columns if c not in ("actorid", "current_year")])
+    key = ["actorid", "current_year"]
+    now = due.select(*key, values.alias("_new")).join(table.read().select(*key, values.alias("_old")), key, "left")
+    years = sorted(r[0] for r in now.where(~F.col("_new").eqNullSafe(F.col("_old"))).select("current_year").distinct().collect())
+    if years:
+        of = F.col("current_year").isin(years)
+        others = table.read().where(of).join(due.select(key), key, "left_anti")
+        table.write(others.unionByName(due.where(of)))
+    return years
+
+
+def apply_late_credits(
+    wh: Warehouse, late: DataFrame, earlier: DataFrame, through: int = A.LAST_YEAR, history_through: int = A.SCD_CUTOFF
+) -> DataFrame:
+    """Correct the stored actor snapshots and type-2 history with a batch of late film credits.
+
+    ``earlier`` holds the credits that the tables were built from; only those
+    of actors with late credits are used.  Afterwards both tables equal their
+    backfills over all credits.  Credits without an actor id or year, or after
+    ``through``, change nothing.  A batch given again changes nothing, and after
+    a stop it resumes where it was.
+
+    Returns the runs of the history that are no more (``change`` = ``removed``)
+    or are new (``added``).  They are stored before the history is replaced.
+    """
+    batch = _fingerprint(late)
+    if not wh.step_done(CREDITS_RUN, batch, "finished"):
+        _start(wh, CREDITS_RUN, batch)
+        first_late = late.where((F.col("year") <= through) & F.col("actorid").isNotNull()).groupBy("actorid").agg(
+            F.min("year").alias("first_year"))
+        whole = earlier.unionByName(late).join(first_late.select("actorid"), "actorid", "left_semi")
+        correct_snapshots(wh.actors, A.snapshots(whole, through), first_late)
+        if not wh.step_done(CREDITS_RUN, batch, "history"):
+            history = wh.actors_history_scd.read()
+            runs = scd2_history(A.snapshots(whole, history_through), "actorid", "current_year", A.TRACKED, history_through)
+            _plan_runs(wh, history.join(first_late, "actorid", "left_semi"), runs, batch)
+            wh.actors_history_scd.replace(history.join(first_late, "actorid", "left_anti").unionByName(runs))
+            wh.mark_step(CREDITS_RUN, batch, "history")
+        wh.mark_step(CREDITS_RUN, batch, "finished")
+    return wh.late_runs.read_partition(batch=batch).drop("batch")
+
+
+def _plan_runs(wh: Warehouse, old: DataFrame, new: DataFrame, batch: str) -> None:
+    """Store which runs a batch removes and adds, unless that was done before a stop."""
+    if wh.late_runs.has_partition(batch=batch):
+        return
+    columns = ["actorid", "start_year", "end_year", "quality_class", "is_active"]
+    old, new = old.select(columns), new.select(columns)
+    changes = old.subtract(new).withColumn("change", F.lit("removed")).unionByName(
+        new.subtract(old).withColumn("change", F.lit("added")))
+    wh.late_runs.write(changes.withColumn("batch", F.lit(batch)), periods=[{"batch": batch}])

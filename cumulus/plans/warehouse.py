@@ -74,6 +74,12 @@ class Warehouse:
         schema = {"user_id": S.LATE_USER_HITS, "host": S.LATE_HOST_HITS}[key]
         return PartitionedTable(self.spark, self._p(f"late_hits_by_{key}"), schema, ["batch"], ["batch", key, "day"])
 
+    @property
+    def late_runs(self) -> PartitionedTable:
+        """Runs of the actor history that late credits removed or added, by batch."""
+        return PartitionedTable(self.spark, self._p("late_runs"), S.LATE_RUNS, ["batch"],
+                                ["batch", "actorid", "start_year", "change"])
+
     # visitors by day
     @property
     def user_numbers(self) -> PartitionedTable:

@@ -106,6 +106,9 @@ LATE_USER_HITS = schema(
     ("user_id", ID), ("day", DATE), ("hits_before", BIGINT), ("hits_after", BIGINT), ("batch", STRING))
 LATE_HOST_HITS = schema(
     ("host", STRING), ("day", DATE), ("hits_before", BIGINT), ("hits_after", BIGINT), ("batch", STRING))
+LATE_RUNS = schema(
+    ("actorid", STRING), ("start_year", INT), ("end_year", INT), ("quality_class", STRING), ("is_active", BOOL),
+    ("change", STRING), ("batch", STRING))
 USER_NUMBERS = schema(("user_id", ID), ("number", BIGINT), ("first_day", DATE))
 DAILY_VISITORS = schema(("host", STRING), ("bucket", BIGINT), ("users", BINARY), ("day", DATE))
 HOST_AUDIENCES = schema(("host", STRING), ("users", BINARY))
