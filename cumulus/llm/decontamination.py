@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -30,6 +32,8 @@ LEAST_EQUAL, UNEQUAL = 12, -2.0
 BLOCK_WORDS = 2_000_000
 
 _TABLE_BITS = 20
+#: Word pairs compared at once where two texts are laid on each other at every shift.
+_COMPARED = 1_000_000
 
 
 def seeds(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +46,18 @@ def seeds(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(h)
 
 
+def runs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Where runs of equal pairs begin, and the end of the last."""
+    begins = np.ones(len(first), bool)
+    begins[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    return np.append(np.flatnonzero(begins), len(first))
+
+
+def counted(n: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each of the given numbers, one after another."""
+    return np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+
+
 @dataclass
 class Items:
     """Benchmark texts as words, with their sorted seeds under every mask."""
@@ -54,25 +70,67 @@ class Items:
         self.index = []
         for mask in MASKS:
             at, h = seeds(self.words, mask)
-            order = np.argsort(h)
+            order = np.lexsort((self.text_of[at], h))
             present = np.zeros(1 << _TABLE_BITS, bool)
             present[(h >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)] = True
-            self.index.append((mask, h[order], at[order], present))
-
-    def hits(self, docs: Words) -> np.ndarray:
-        """Distinct (text, item, shift) rows; word ``i`` of all documents lies on ``i - shift``."""
+            at, h = at[order], h[order]
+            begins = runs(h, self.text_of[at])
+            self.index.append((mask, h[begins[:-1]], begins, at, present))
+
+    def hits(self, docs: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where equal seeds lay texts and items on each other.
+
+        The first array has distinct (text, item, shift) rows; word ``i`` of all
+        documents lies on ``i - shift``.  The second has (text, item) rows that
+        share more pairs of seeds than there are shifts, as texts that repeat a
+        few words do; their pairs are not listed, and any shift may be a hit.
+        """
         text_of = np.repeat(np.arange(len(docs.first) - 1), np.diff(docs.first))
-        found = [np.empty((0, 3), np.int64)]
-        for mask, keys, places, present in self.index:
+        found, full = [np.empty((0, 3), np.int64)], [np.empty((0, 2), np.int64)]
+        for mask, keys, begins, places, present in self.index:
             at, h = seeds(docs, mask)
             maybe = present[(h >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)]
             at, h = at[maybe], h[maybe]
-            low, high = np.searchsorted(keys, h), np.searchsorted(keys, h, "right")
-            n = high - low
-            i = np.repeat(at, n)
-            j = places[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            order = np.lexsort((text_of[at], h))
+            at, h = at[order], h[order]
+            own = runs(h, text_of[at])
+            low, high = (np.searchsorted(keys, h[own[:-1]], side) for side in ("left", "right"))
+            # One row per seed, text that has it and item that has it.
+            a = np.repeat(np.arange(len(low)), high - low)
+            b = np.repeat(low, high - low) + counted(high - low)
+            n = np.diff(own)[a] * np.diff(begins)[b]
+            text, item = text_of[at[own[a]]], self.text_of[places[begins[b]]]
+            _, pair = np.unique(text * len(self.ids) + item, return_inverse=True)
+            shifts = np.diff(docs.first)[text] + np.diff(self.words.first)[item]
+            many = np.bincount(pair, n)[pair] > shifts
+            full.append(np.stack([text[many], item[many]], 1))
+            a, b, n = a[~many], b[~many], n[~many]
+            nth, wide = counted(n), np.repeat(np.diff(begins)[b], n)
+            i = at[np.repeat(own[a], n) + nth // wide]
+            j = places[np.repeat(begins[b], n) + nth % wide]
             found.append(np.unique(np.stack([text_of[i], self.text_of[j], i - j], 1), axis=0))
-        return np.unique(np.concatenate(found), axis=0)
+        return np.unique(np.concatenate(found), axis=0), np.unique(np.concatenate(full), axis=0)
+
+    def best_overlap(self, docs: Words, text: int, item: int) -> tuple[int, int, int]:
+        """The best stretch on any shift, as ``overlap`` gives it for one."""
+        own = self.words.hashes[self.words.first[item] : self.words.first[item + 1]]
+        n, edge = len(own), np.zeros(len(own) - 1, np.uint64)
+        laid = sliding_window_view(np.concatenate([edge, docs.hashes[docs.first[text] : docs.first[text + 1]], edge]), n)
+        best = (0, 0, 0)
+        for k in range(0, len(laid), max(1, _COMPARED // n)):
+            equal = laid[k : k + max(1, _COMPARED // n)] == own
+            sums = np.zeros((len(equal), n + 1))
+            np.cumsum(np.where(equal, 1.0, UNEQUAL), axis=1, out=sums[:, 1:])
+            gain = sums - np.minimum.accumulate(sums, axis=1)
+            end = gain.argmax(axis=1)
+            most = gain[np.arange(len(end)), end]
+            sums[np.arange(n + 1) > end[:, None]] = np.inf
+            start = sums.argmin(axis=1)
+            words = np.rint((most - UNEQUAL * (end - start)) / (1 - UNEQUAL)).astype(np.int64)
+            begin = np.arange(k, k + len(end)) - (n - 1)
+            row = np.lexsort((begin + end, begin + start, words))[-1]
+            best = max(best, (int(words[row]), int(begin[row] + start[row]), int(begin[row] + end[row])))
+        return best
 
     def overlap(self, docs: Words, text: int, item: int, shift: int) -> tuple[int, int, int]:
         """The best stretch on one shift: equal words, first word and end within the text."""
@@ -89,8 +147,11 @@ class Items:
     def leaks(self, docs: Words) -> dict[tuple[int, int], tuple[int, int, int]]:
         """The longest leak of every (text, item) that has one."""
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, shift in self.hits(docs).tolist():
-            found = self.overlap(docs, text, item, shift)
+        hits, full = self.hits(docs)
+        stretches = chain(
+            ((text, item, self.overlap(docs, text, item, shift)) for text, item, shift in hits.tolist()),
+            ((text, item, self.best_overlap(docs, text, item)) for text, item in full.tolist()))
+        for text, item, found in stretches:
             if found[0] >= LEAST_EQUAL and found > best.get((text, item), (0, 0, 0)):
                 best[text, item] = found
         return best

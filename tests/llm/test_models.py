@@ -1,13 +1,16 @@
 """Benchmark leaks, toxicity on held-out labels, and the whole pipeline."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cumulus.llm.decontamination import LEAST_EQUAL, MASKS, UNEQUAL, benchmark_leaks, without_leaks
+from cumulus.llm.decontamination import (
+    LEAST_EQUAL, MASKS, UNEQUAL, Items, benchmark_leaks, plain_words, without_leaks,
+)
 from cumulus.llm.toxicity import document_toxicity, fit, with_counterfactual
 
 
@@ -32,6 +35,23 @@ def test_leaks_with_changed_words(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_repetitive_texts_match_a_search_over_all_shifts():
+    r = random.Random(6)
+    # Made-up texts of few different words, so that most seeds occur many times.
+    text = lambda n, words: " ".join(r.choice(words) for _ in range(n))
+    texts = [text(r.randrange(0, 120), w) for w in (["a"], ["a", "b"], ["a", "b", "c", "d"]) for _ in range(5)] + ["a b " * 40]
+    items = Items(list(range(9)), plain_words(pa.array([text(r.randrange(1, 60), ["a", "b", "c"]) for _ in range(7)] + ["a " * 30, "b a " * 20])))
+    docs = plain_words(pa.array(texts))
+    want = {}
+    for t, i in product(range(len(texts)), range(9)):
+        low, high = docs.first[t] - items.words.first[i + 1] + 1, docs.first[t + 1] - items.words.first[i]
+        best = max((items.overlap(docs, t, i, s) for s in range(low, high) if docs.first[t] < docs.first[t + 1]), default=(0, 0, 0))
+        if best[0] >= LEAST_EQUAL:
+            want[t, i] = best
+    assert len(items.hits(docs)[1]) and len(items.hits(docs)[0])
+    assert items.leaks(docs) == want
+
+
 def test_leak_with_every_fourth_word_changed(spark):
     # Made-up words.
     item = [f"word{i}" for i in range(40)]
