@@ -37,7 +37,9 @@ class Chunks:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         chunks, self.ranges = max(2 * parts, size // CHUNK_BYTES + 1), max(parts, size // RANGE_BYTES + 1)
         self.doc_id, self.text = doc_id, text
-        self.docs = docs.withColumn("_chunk", F.pmod(F.xxhash64(doc_id, text), F.lit(chunks)).cast("int"))
+        # A name that no column of the documents has.
+        self.chunk = "_chunk" + "_" * max(map(len, docs.columns))
+        self.docs = docs.withColumn(self.chunk, F.pmod(F.xxhash64(doc_id, text), F.lit(chunks)).cast("int"))
         self.answers = spark.createDataFrame([], ANSWER)
         self.steps = 0
 
@@ -79,7 +81,7 @@ class Chunks:
             ], schema=_arrow(ANSWER))
 
         asked = (
-            self.docs.select("_chunk", doc_id, text).groupBy("_chunk")
+            self.docs.select(F.col(self.chunk).alias("_chunk"), doc_id, text).groupBy("_chunk")
             .cogroup(self.answers.groupBy("_chunk")).applyInArrow(send, ASK)
         )
         new = stored(asked.groupBy("_range").applyInArrow(compare, ANSWER), name)
@@ -93,7 +95,7 @@ class Chunks:
         def run(table: pa.Table, answers: pa.Table) -> pa.Table:
             return result_of(in_order(table, doc_id, text), read_answers(answers))
 
-        return self.docs.groupBy("_chunk").cogroup(self.answers.groupBy("_chunk")).applyInArrow(run, schema)
+        return self.docs.groupBy(self.chunk).cogroup(self.answers.groupBy("_chunk")).applyInArrow(run, schema)
 
 
 def in_order(table: pa.Table, doc_id: str, text: str) -> pa.Table:

@@ -63,3 +63,8 @@ def test_empty_table(spark):
     got = remove_repeats(docs)
     assert got.columns == ["doc_id", "text", "lang", "n_words", "n_removed"]
     assert got.count() == 0
+
+
+def test_a_column_named_like_a_chunk_is_kept(spark):
+    docs = spark.createDataFrame([(1, "a b c", 77), (2, None, 88), (3, "d", 99)], "doc_id long, text string, _chunk int")
+    assert {r["doc_id"]: r["_chunk"] for r in remove_repeats(docs).collect()} == {1: 77, 2: 88, 3: 99}
