@@ -39,7 +39,7 @@ def _in_history(events: DataFrame, through: dt.date) -> DataFrame:
     return events.withColumn("day", event_day("event_time")).where(F.col("day").between(W.HISTORY_START, through))
 
 
-def _fingerprint(rows: DataFrame) -> str:
+def fingerprint(rows: DataFrame) -> str:
     """Name of a batch that depends on its rows only, not on their order."""
     cells = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns]
     n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cells).cast("decimal(38,0)"))).first()
@@ -129,7 +129,7 @@ def apply_late_requests(
     Returns ``(user_id, day, hits_before, hits_after, newly_active)``, one row
     per user and day with late requests.
     """
-    batch = _fingerprint(late)
+    batch = fingerprint(late)
     if not wh.step_done(RUN, batch, "finished"):
         _start(wh, RUN, batch)
         rows, before = _in_history(late, through), _in_history(earlier, through)
@@ -185,7 +185,7 @@ def apply_late_credits(
     Returns the runs of the history that are no more (``change`` = ``removed``)
     or are new (``added``).  They are stored before the history is replaced.
     """
-    batch = _fingerprint(late)
+    batch = fingerprint(late)
     if not wh.step_done(CREDITS_RUN, batch, "finished"):
         _start(wh, CREDITS_RUN, batch)
         first_late = late.where((F.col("year") <= through) & F.col("actorid").isNotNull()).groupBy("actorid").agg(

@@ -23,8 +23,6 @@ from cumulus.sources.schemas import (
     QUALITY_CLASSES,
     SOURCES,
     START_POSITIONS,
-    TYPED_WEB_EVENTS,
-    WEB_EVENTS,
 )
 
 DECLARED_KEYS = {
@@ -74,10 +72,9 @@ def web_events_load(spark: SparkSession, folder: str, warehouse: str | None = No
         local_timestamp("event_time").alias("event_time"),
         local_timestamp("event_time").cast("date").alias("event_date"),
     )
-    wh.quarantine("web_events", _with_reason(WEB_EVENTS)).replace(bad)
-    table = wh.versioned("web_events_typed", TYPED_WEB_EVENTS, partition_by=["event_date"])
-    table.replace(typed)
-    return table.read()
+    wh.unreadable_web_events.replace(bad)
+    wh.web_events.replace(typed)
+    return wh.web_events.read()
 
 
 def game_details_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

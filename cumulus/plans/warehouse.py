@@ -80,6 +80,17 @@ class Warehouse:
         return PartitionedTable(self.spark, self._p("late_runs"), S.LATE_RUNS, ["batch"],
                                 ["batch", "actorid", "start_year", "change"])
 
+    # erasure: users to be removed, and what each request removed
+    @property
+    def users_to_erase(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self._p("users_to_erase"), S.USERS_TO_ERASE, ["request"],
+                                ["request", "user_id"])
+
+    @property
+    def erasures(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self._p("erasures"), S.ERASURES, ["request"],
+                                ["request", "table_name", "part"])
+
     # visitors by day
     @property
     def user_numbers(self) -> PartitionedTable:
@@ -119,6 +130,14 @@ class Warehouse:
     def edges(self) -> AppendTable:
         return AppendTable(self.spark, self._p("edges"), S.EDGES)
 
+    @property
+    def web_events(self) -> VersionedTable:
+        return VersionedTable(self.spark, self._p("web_events_typed"), S.TYPED_WEB_EVENTS, partition_by=["event_date"])
+
+    @property
+    def unreadable_web_events(self) -> VersionedTable:
+        return self.quarantine("web_events", S.UNREADABLE_WEB_EVENTS)
+
     def versioned(self, name: str, schema, keys=(), partition_by=()) -> VersionedTable:
         return VersionedTable(self.spark, self._p(name), schema, keys, partition_by)
 

@@ -109,6 +109,9 @@ LATE_HOST_HITS = schema(
 LATE_RUNS = schema(
     ("actorid", STRING), ("start_year", INT), ("end_year", INT), ("quality_class", STRING), ("is_active", BOOL),
     ("change", STRING), ("batch", STRING))
+USERS_TO_ERASE = schema(("user_id", ID), ("request", STRING))
+ERASURES = schema(
+    ("table_name", STRING), ("part", STRING), ("rows_erased", BIGINT), ("rows_left", BIGINT), ("request", STRING))
 USER_NUMBERS = schema(("user_id", ID), ("number", BIGINT), ("first_day", DATE))
 DAILY_VISITORS = schema(("host", STRING), ("bucket", BIGINT), ("users", BINARY), ("day", DATE))
 HOST_AUDIENCES = schema(("host", STRING), ("users", BINARY))
@@ -130,6 +133,7 @@ TYPED_WEB_EVENTS = schema(
     ("url", STRING), ("referrer", STRING), ("user_id", ID), ("device_id", ID),
     ("host", STRING), ("event_time", TS_NTZ), ("event_date", DATE),
 )
+UNREADABLE_WEB_EVENTS = StructType([*WEB_EVENTS.fields, StructField("reason", STRING)])
 
 # Allowed values of the enumerated columns.
 QUALITY_CLASSES = ["star", "good", "average", "bad"]

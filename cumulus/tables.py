@@ -217,6 +217,22 @@ class VersionedTable:
         df = self.spark.read.schema(self.schema).parquet(f"{self.path}/version={v:06d}")
         return df.select(*[f.name for f in self.schema.fields])
 
+    def in_force(self) -> PartitionedTable | None:
+        """The current version as a table whose partitions are replaced one at a time.
+
+        Changes apply to that version itself, so they suit corrections that
+        have to leave no copy of the old rows.
+        """
+        v = self.current_version()
+        if v is None:
+            return None
+        return PartitionedTable(self.spark, f"{self.path}/version={v:06d}", self.schema, self.partition_by, self.keys)
+
+    def superseded(self) -> list[str]:
+        """Folders of all versions but the current one, for whoever clears old data."""
+        current = self.current_version()
+        return [f"{self.path}/version={v:06d}" for v in self._versions() if v != current]
+
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the next version; commit it only if keys hold."""
         df = df.select(*[f.name for f in self.schema.fields])
