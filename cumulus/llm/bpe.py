@@ -204,6 +204,11 @@ def _append(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatc
         [batch.column(i) for i in keep] + [values], [batch.schema.names[i] for i in keep] + [name])
 
 
+def _encoded(own: Codec, texts: pa.Array) -> pa.ListArray:
+    ids = [own.encode(t or "") for t in texts.to_pylist()]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32), np.concatenate(ids))
+
+
 def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "tokens") -> DataFrame:
     """Add the token ids of every whole text as ``out``, replacing a column of that name.
 
@@ -215,9 +220,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "tok
         own = codec(shared.value)
         with forgets_when_idle(own.forget):
             for batch in pieces(batches, text, BLOCK):
-                ids = [own.encode(t or "") for t in batch.column(text).to_pylist()]
-                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield _append(batch, out, pa.ListArray.from_arrays(offsets, np.concatenate(ids)))
+                yield _append(batch, out, _encoded(own, batch.column(text)))
 
     return docs.mapInArrow(run, _with(docs.schema, out, ArrayType(IntegerType())))
 
@@ -237,12 +240,31 @@ def decode(rows: DataFrame, definition: str, tokens: str = "tokens", out: str =
     return rows.mapInArrow(run, _with(rows.schema, out, StringType()))
 
 
+def round_trip(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
+    """``docs`` with its texts encoded as ``tokens``, and those decoded again as ``decoded``.
+
+    The same as :func:`decode` after :func:`encode`, but each task needs one
+    worker with one vocabulary for both, and token ids don't travel back to it.
+    The text itself is left out; columns named like the new ones are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    others = StructType([f for f in docs.schema if f.name != text])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(shared.value)
+        with forgets_when_idle(own.forget):
+            for batch in pieces(batches, text, BLOCK):
+                tokens = _encoded(own, batch.column(text))
+                rest = batch.select([n for n in batch.schema.names if n != text])
+                yield _append(_append(rest, "tokens", tokens), "decoded", own.decode_all(tokens))
+
+    return docs.mapInArrow(run, _with(_with(others, "tokens", ArrayType(IntegerType())), "decoded", StringType()))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents; digests of both show a round trip that fails."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    vocabulary = read_vocabulary("byte_bpe_50k.json")
-    rows = decode(encode(docs, vocabulary).drop("text"), vocabulary)
-    return rows.select(
+    return round_trip(docs, read_vocabulary("byte_bpe_50k.json")).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

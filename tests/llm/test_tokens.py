@@ -5,7 +5,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from cumulus.llm.bpe import codec, decode, encode, read_vocabulary
+from cumulus.llm.bpe import codec, decode, encode, read_vocabulary, round_trip
 from cumulus.llm.token_counts import count_tokens
 
 TEXTS = [
@@ -40,3 +40,13 @@ def test_frames(spark, vocabulary):
         assert r["tokens"] == ids and r["decoded"] == (r["text"] or "")
         assert counted[r["doc_id"]] == len(ids)
     assert count_tokens(docs.limit(0), vocabulary).count() == encode(docs.limit(0), vocabulary).count() == 0
+
+
+def test_round_trip_equals_both_steps(spark, vocabulary):
+    rows = [(1, t, 5, i) for i, t in enumerate([None, "", " ", "two  words\n", "a" * 3000, "naïve 漢字 \u200b", "same", "same"])]
+    docs = spark.createDataFrame(rows, "decoded int, text string, tokens int, n int")
+    both = decode(encode(docs, vocabulary), vocabulary).drop("text")
+    once = round_trip(docs, vocabulary)
+    assert once.schema == both.select(once.columns).schema and once.columns == ["n", "tokens", "decoded"]
+    assert once.orderBy("n").collect() == both.select(once.columns).orderBy("n").collect()
+    assert round_trip(docs.limit(0), vocabulary).isEmpty()
