@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.bpe import decode, encode, read_vocabulary
+from cumulus.llm.bpe import read_vocabulary, round_trip
 from cumulus.llm.decontamination import without_leaks
 from cumulus.llm.near_duplicates import near_duplicates
 from cumulus.llm.passages import remove_repeats
@@ -42,11 +42,12 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    vocabulary = read_vocabulary("byte_bpe_50k.json")
-    coded = decode(encode(docs, vocabulary), vocabulary)
-    return coded.select(
+    # A digest stands for the text, which then need not wait beside its tokens.
+    digest = lambda text: F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+    named = docs.select("doc_id", "lang", "source", "text", digest("text").alias("digest"))
+    return round_trip(named, read_vocabulary("byte_bpe_50k.json")).select(
         "doc_id", "lang", "source", F.size("tokens").alias("n_tokens"), "tokens",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+        (digest("decoded") == F.col("digest")).alias("decodes"))
 
 
 STAGES = [
