@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.llm.staging import unused_name
+
 SPACES = r"[\x20\x09-\x0D]+"
 
 #: Rule name -> condition under which a document fails it, over the measurements.
@@ -91,7 +93,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.length(F.regexp_replace(t, r"[^#*$%&|<>]+", "")).alias("symbols"),
         F.length(F.regexp_replace(t, r"[^\p{Lu}]+", "")).alias("capitals"),
     )
-    found = F.col("_facts")
+    name = unused_name(docs, "_facts")
+    found = F.col(name)
     values = {
         "n_words": found["words"]["n"],
         "word_chars": found["words"]["chars"],
@@ -103,14 +106,15 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     }
     # A one-element explode keeps the optimizer from copying the measuring
     # expressions into every column that reads them.
-    once = docs.withColumn("_facts", F.explode(F.array(facts)))
-    return once.withColumns({c: v.cast("long") for c, v in values.items()}).drop("_facts")
+    once = docs.withColumn(name, F.explode(F.array(facts)))
+    return once.withColumns({c: v.cast("long") for c, v in values.items()}).drop(name)
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the measurements and ``failed``, a bit mask of the failed rules.
 
     Null and empty texts fail ``few_words``; repeated rows are judged alike.
+    Columns of ``docs`` with the names of the new ones are replaced.
     """
     bits = F.lit(0).cast("long")
     for i, rule in enumerate(RULES.values()):

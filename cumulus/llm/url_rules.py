@@ -15,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cumulus.llm.staging import unused_name
+
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 #: The rules of the page filter: (verdict, host, path).
@@ -98,10 +100,11 @@ def match_rules(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFra
         .where("_fit is not null")
     )
     found = swept.groupBy("host", "path").agg(F.max("_fit").alias("_fit"))
+    fit = unused_name(pages, "_fit")
     return (
-        pages.join(found, ["host", "path"], "left")
-        .withColumns({"rule": F.col("_fit.rule"), "verdict": F.col("_fit.verdict")})
-        .drop("_fit")
+        pages.join(found.withColumnRenamed("_fit", fit), ["host", "path"], "left")
+        .withColumns({"rule": F.col(fit)["rule"], "verdict": F.col(fit)["verdict"]})
+        .drop(fit)
     )
 
 

@@ -109,3 +109,13 @@ def test_page_filter(spark, tmp_path):
     spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
     got = page_verdicts(spark, str(tmp_path)).collect()
     assert {urls[x["page_id"]]: (x["rule"], x["verdict"]) for x in got} == verdicts
+
+
+def test_input_columns_with_names_used_inside(spark):
+    docs = spark.createDataFrame([("a b", 1, 2, 3), (None, 4, 5, 6)], "text string, _facts int, _FACTS_ int, failed int")
+    rows = ledger(docs).orderBy("_facts").collect()
+    assert [(r["_facts"], r["_FACTS_"], r["failed"], r["n_words"]) for r in rows] == [(1, 2, 1, 2), (4, 5, 1, 0)]
+    pages = spark.createDataFrame([("http://a.org/x", 7), (None, 8)], "url string, _fit int")
+    rules = spark.createDataFrame([("org", "/", "allow")], "host string, path string, verdict string")
+    got = {(r["_fit"], r["rule"], r["verdict"]) for r in match_rules(pages, rules).collect()}
+    assert got == {(7, "org/", "allow"), (8, None, None)}
