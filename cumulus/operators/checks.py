@@ -6,11 +6,9 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.session import shared_root
-
 
 def key_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
     """Key values that repeat or have a NULL part.
@@ -81,31 +79,56 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 def minimal_keys(df: DataFrame, columns: Sequence[str], first_rows: int = 20_000) -> list[tuple[str, ...]]:
     """The smallest sets of ``columns`` whose values tell all distinct rows apart.
 
-    Goes through the sets by size and leaves out every set that holds a known
-    key.  Two rows that agree refute a set wherever they are found, so most
-    sets fall on ``first_rows`` rows, looked at on the Spark driver; what is left
-    of a size is decided over all rows in one job.  NULLs are equal to each
+    Two rows that agree refute a set wherever they are found, so most sets fall
+    on ``first_rows`` rows, looked at on the Spark driver.  The smallest sets
+    left are decided over all rows; rows that refute one join those on the
+    driver, where they mostly refute larger sets too.  So little more than the
+    keys themselves is ever tested on the whole table.  NULLs are equal to each
     other.  Columns hold numbers, text or times.  An empty table has no keys.
     """
-    shared_root(df.sparkSession)
     rows = df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
-    first = set(map(tuple, rows.limit(first_rows).collect()))
-    if not first:
+    known = _values(rows.limit(first_rows))
+    if not known:
         return []
-    rows = rows.distinct().checkpoint()
-
-    def repeats(part: tuple[int, ...]) -> bool:
-        return len({tuple(r[i] for i in part) for r in first}) < len(first)
-
+    sets = [p for size in range(1, len(columns) + 1) for p in combinations(range(len(columns)), size)]
     found: list[tuple[int, ...]] = []
-    for size in range(1, len(columns) + 1):
-        open_sets = [p for p in combinations(range(len(columns)), size)
-                     if not any(set(k) <= set(p) for k in found) and not repeats(p)]
-        if not open_sets:
-            continue
-        repeated = [
-            rows.groupBy(*[f"c{i}" for i in part]).count().where("count > 1").limit(1).select(F.lit(n).alias("part"))
-            for n, part in enumerate(open_sets)]
-        refuted = {r.part for r in reduce(DataFrame.unionByName, repeated).collect()}
-        found += [part for n, part in enumerate(open_sets) if n not in refuted]
-    return [tuple(columns[i] for i in part) for part in found]
+    collided: set[tuple[int, ...]] = set()
+    while True:
+        sets = [p for p in sets if len({tuple(r[i] for i in p) for r in known}) == len(known)]
+        smallest = [p for p in sets if not any(set(q) < set(p) for q in sets)]
+        due = [p for p in smallest if p not in found]
+        if not due:
+            return [tuple(columns[i] for i in p) for p in smallest]
+        pairs = reduce(DataFrame.unionByName, [
+            _agreeing_rows(rows, p, exact=p in collided).select(F.lit(n).alias("part"), "one", "other")
+            for n, p in enumerate(due)]).collect()
+        refuted = {due[r.part] for r in pairs}
+        found += [p for p in due if p not in refuted]
+        if pairs:
+            ids = sorted({r.one for r in pairs} | {r.other for r in pairs})
+            known |= _values(rows.where(_row_hash(rows.columns).isin(ids)).distinct())
+        # Hashes of different values can be equal; a set that its rows do not refute is decided by the values themselves.
+        sets = [p for p in sets if p not in refuted & collided]
+        collided |= refuted
+
+
+def _values(rows: DataFrame) -> set[tuple]:
+    """Distinct rows on the Spark driver; NaN, which Python holds unequal to itself, is one value."""
+    return {tuple("NaN" if x != x else x for x in r) for r in rows.collect()}
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the values; NULLs count, which ``xxhash64`` alone skips."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c), F.col(c).isNull())])
+
+
+def _agreeing_rows(rows: DataFrame, part: tuple[int, ...], exact: bool, most: int = 100) -> DataFrame:
+    """Hashes ``one`` and ``other`` of different rows that agree in the columns of ``part``.
+
+    Copies of a row have one hash, so they need not be removed first, and only
+    three numbers per row are shuffled unless ``exact`` groups by the values.
+    """
+    names = [f"c{i}" for i in part]
+    by = names if exact else [_row_hash(names).alias("_values")]
+    whole = _row_hash(rows.columns)
+    return rows.groupBy(*by).agg(F.min(whole).alias("one"), F.max(whole).alias("other")).where("one < other").limit(most)

@@ -3,7 +3,9 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cumulus.operators import checks
 from cumulus.operators.checks import minimal_keys
 from cumulus.plans.quality import MEASURES, candidate_keys
 from cumulus.sources.readers import read_source
@@ -31,6 +33,29 @@ def test_minimal_keys_do_not_depend_on_the_rows_looked_at_first(spark, first_row
     assert ("a", "b.c") in got
 
 
+def test_few_sets_are_tested_on_the_whole_table(spark, monkeypatch):
+    columns = list("abcdef")
+    rows = [(i, i % 2, i % 3, i % 5, i % 7, None) for i in range(210)] + [(i, 0, 0, 0, 0, None) for i in range(210)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e int, f int")
+    group, grouped = type(df).groupBy, []
+
+    def counted(self, *by):
+        grouped.append(by)
+        return group(self, *by)
+
+    monkeypatch.setattr(type(df), "groupBy", counted)
+    assert set(minimal_keys(df, columns, first_rows=1)) == every_minimal_key(rows, columns)
+    assert len(grouped) < 20  # of 63 sets
+
+
+def test_equal_hashes_of_different_values_refute_nothing(spark, monkeypatch):
+    real = checks._row_hash
+    monkeypatch.setattr(checks, "_row_hash", lambda columns: real(columns) if len(columns) == 3 else F.lit(1))
+    rows = [(i, i // 2, i % 2) for i in range(10)]
+    df = spark.createDataFrame(rows, "a int, b int, c int")
+    assert set(minimal_keys(df, ["a", "b", "c"], first_rows=1)) == every_minimal_key(rows, ["a", "b", "c"])
+
+
 def test_source_tables_match_a_test_of_every_set(spark, odd):
     got = {(r.table_name, r.key_columns, r.num_columns) for r in candidate_keys(spark, odd).collect()}
     want = set()
