@@ -106,6 +106,20 @@ def snapshots_from_days(
     )
 
 
+def snapshots_on(
+    per_key: DataFrame, keys: Sequence[str], dates: Sequence[dt.date], list_col: str, date_col: str = "date"
+) -> DataFrame:
+    """The snapshots of ``dates`` from :func:`active_days_per_key` rows, each date in tasks of its own.
+
+    Every date reads the short rows again, so the snapshots, many times as
+    large, can be stored without a shuffle or a large sort.
+    """
+    days = F.element_at(F.array(*[F.lit(d) for d in dates]), (F.col("id") + 1).cast("int"))
+    calendar = per_key.sparkSession.range(0, len(dates), 1, len(dates)).select(days.alias(date_col))
+    met = per_key.join(calendar.hint("shuffle_replicate_nl"), F.col("_first") <= F.col(date_col))
+    return met.select(*keys, F.filter("_days", lambda x: x <= F.col(date_col)).alias(list_col), date_col)
+
+
 def backfill_datelist(
     activity: DataFrame,
     keys: Sequence[str],

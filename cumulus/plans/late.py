@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.time import event_day
-from cumulus.operators.activity import active_days_per_key, insert_days, snapshots_from_days
+from cumulus.operators.activity import active_days_per_key, insert_days
 from cumulus.operators.metrics import set_array_slots
 from cumulus.operators.dimensions import scd2_history
 from cumulus.plans import actors as A
 from cumulus.plans import web as W
-from cumulus.plans.warehouse import Warehouse
+from cumulus.plans.warehouse import Warehouse, read_date_partition
 from cumulus.tables import PartitionedTable
 
 RUN, CREDITS_RUN = "late_requests", "late_credits"
@@ -59,21 +59,28 @@ def correct_datelist(
 ) -> list[dt.date]:
     """Put late ``(keys, day)`` rows into all stored snapshots from their day on.
 
-    Returns the dates written again, those whose snapshot lacked a day.  It
-    compares every snapshot, so it also completes a correction that stopped
-    between two dates.
+    Returns the dates written again, those whose snapshot lacked a day.  Snapshot
+    ``through`` holds all days of the earlier ones, so with the late days it
+    gives each of them.  Lists only ever grow, so a snapshot is complete once it
+    holds as many days as it should; that is asked of every snapshot, which also
+    completes a correction that stopped between two dates.
     """
-    due = snapshots_from_days(active_days_per_key(late, keys, through), keys, through, "_late")
-    stored = table.read()
-    have = F.coalesce(list_col, F.array().cast("array<date>"))
-    lacking = due.join(stored, [*keys, "date"], "left").where(F.size(F.array_except("_late", have)) > 0)
-    dates = sorted(r[0] for r in lacking.select("date").distinct().collect())
-    if dates:
-        of = F.col("date").isin(dates)
-        table.write(insert_days(stored.where(of), due.where(of), keys, list_col))
+    due = active_days_per_key(late, keys, through).select(*keys, F.col("_days").alias("_late"), F.lit(through).alias("date"))
+    newest = insert_days(read_date_partition(table, through), due, keys, list_col)
+    with W.kept(newest.select(*keys, F.col(list_col).alias("_days"), F.array_min(list_col).alias("_first"))) as per_key:
+        added = dict(per_key.select(F.explode("_days").alias("day")).groupBy("day").count().collect())
+        stored = dict(table.read().groupBy("date").agg(F.sum(F.size(list_col))).collect())
+        dates = [d for d in _days(min(added, default=None), through)
+                 if stored.get(d, 0) < sum(n for day, n in added.items() if day <= d)]
+        if dates:
+            W.write_snapshots(table, per_key, keys, list_col, dates)
     return dates
 
 
+def _days(first: dt.date | None, last: dt.date) -> list[dt.date]:
+    return [] if first is None else [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 def plan_hits(
     wh: Warehouse, kind: str, late: DataFrame, earlier: DataFrame, batch: str
 ) -> None:

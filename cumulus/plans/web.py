@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from cumulus.operators.activity import (
     path_steps,
     rolling_active_counts,
     sessions,
-    snapshots_from_days,
+    snapshots_on,
 )
 from cumulus.operators.metrics import (
     array_length_profile,
@@ -40,11 +42,12 @@ from cumulus.operators.metrics import (
 from cumulus.plans.warehouse import Warehouse, dates_present, read_date_partition
 from cumulus.session import new_run_dir
 from cumulus.sources.readers import read_source
-from cumulus.tables import PartitionedTable
+from cumulus.tables import PartitionedTable, assert_keys
 
 HISTORY_START = dt.date(2023, 1, 1)
 SPAN_END = dt.date(2023, 2, 28)
 DEFAULT_DAY = dt.date(2023, 1, 31)
+KEYS_PER_FILE = 250_000
 USER_HITS = "site_hits"
 HOST_HITS = "num_host_hits"
 HOST_VISITORS = "num_visitors"
@@ -193,6 +196,33 @@ def datelist_step(
     return read_date_partition(table, day)
 
 
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept by the executors while it is used several times."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def write_snapshots(
+    table: PartitionedTable, per_key: DataFrame, keys: list[str], list_col: str, dates: list[dt.date]
+) -> None:
+    """Store the snapshots of ``dates`` from persisted :func:`active_days_per_key` rows.
+
+    A key that has one row there has one in each snapshot, so keys are checked
+    on these rows.  Dates before the first active day are stored without rows.
+    """
+    assert_keys(per_key, keys, table.path)
+    n, first = per_key.agg(F.count(F.lit(1)), F.min("_first")).first()
+    busy = [d for d in dates if n and d >= first]
+    if busy:
+        table.write_checked(snapshots_on(per_key.coalesce(-(-n // KEYS_PER_FILE)), keys, busy, list_col))
+    for d in dates[:len(dates) - len(busy)]:
+        table.write_empty(date=d)
+
+
 def datelist_backfill_job(
     table: PartitionedTable,
     activity: DataFrame,
@@ -211,9 +241,9 @@ def datelist_backfill_job(
     while start in done:
         start += dt.timedelta(days=1)
     if start <= through:
-        per_key = active_days_per_key(activity, keys, through)
-        days = [{"date": start + dt.timedelta(days=i)} for i in range((through - start).days + 1)]
-        table.write(snapshots_from_days(per_key, keys, through, list_col, since=start), periods=days)
+        days = [start + dt.timedelta(days=i) for i in range((through - start).days + 1)]
+        with kept(active_days_per_key(activity, keys, through)) as per_key:
+            write_snapshots(table, per_key, keys, list_col, days)
 
 
 def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> Warehouse:

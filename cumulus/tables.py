@@ -4,9 +4,10 @@ Two layouts are used:
 
 * **Partitioned tables** (daily snapshots, yearly snapshots, monthly arrays)
   replace whole partitions.  A write goes to a staging folder first, its keys
-  are checked there, and only then are the staged partitions published with
-  Spark's dynamic partition overwrite, so a failed or rejected write leaves
-  every published partition as it was.
+  are checked there, and only then are the staged partitions published, so a
+  failed or rejected write leaves every published partition as it was.  New
+  partitions are moved into place, others replaced with Spark's dynamic
+  partition overwrite.
 * **Versioned tables** (type-2 history, fact table, typed loads) are replaced
   whole.  Each write lands in a new ``version=N`` folder and becomes visible
   when its ``_COMMITTED`` marker is written after the key check; readers take
@@ -64,6 +65,23 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def leaf_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Partition folders ``depth`` levels below ``path``, as paths relative to it."""
+    found = [""]
+    for _ in range(depth):
+        found = [f"{f}/{d}" for f in found for d in list_dirs(spark, path + f) if "=" in d]
+    return found
+
+
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder to a place where there is none."""
+    fs, source = _fs(spark, path)
+    _, goal = _fs(spark, target)
+    fs.mkdirs(goal.getParent())
+    if fs.exists(goal) or not fs.rename(source, goal):
+        raise OSError(f"{path} cannot be moved to {target}")
+
+
 def assert_keys(df: DataFrame, keys: Sequence[str], what: str = "rows") -> None:
     """Fail when ``keys`` repeat or have a null part in ``df``.
 
@@ -157,23 +175,38 @@ class PartitionedTable:
         )
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         df.write.mode("overwrite").partitionBy(*self.partition_by).parquet(staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging)
         try:
-            assert_keys(staged, self.keys, self.path)
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*self.partition_by)
-                .parquet(self.path)
-            )
+            assert_keys(self.spark.read.schema(self.schema).parquet(staging), self.keys, self.path)
+            written = leaf_folders(self.spark, staging, len(self.partition_by))
+            new = [f for f in written if not path_exists(self.spark, self.path + f)]
+            if len(new) < len(written):
+                old = [staging + f for f in written if f not in new]
+                self.write_checked(self.spark.read.schema(self.schema).option("basePath", staging).parquet(*old))
+            for folder in new:
+                move_folder(self.spark, staging + folder, self.path + folder)
             for period in periods:
-                folder = self.partition_path(**period)
-                if not path_exists(self.spark, staging + folder[len(self.path):]):
-                    fields = [f for f in self.schema.fields if f.name not in self.partition_by]
-                    self.spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(folder)
+                if self.partition_path(**period)[len(self.path):] not in written:
+                    self.write_empty(**period)
         finally:
             remove_own_folder(self.spark, staging)
 
+    def write_checked(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df``, whose keys are known to hold.
+
+        Rows are stored as they are dealt out, so a task should hold few partitions.
+        """
+        (
+            self._ordered(df).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_by)
+            .parquet(self.path)
+        )
+
+    def write_empty(self, **values) -> None:
+        """Replace one partition by one without rows."""
+        fields = [f for f in self.schema.fields if f.name not in self.partition_by]
+        self.spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(self.partition_path(**values))
+
 
 class VersionedTable:
     """A Parquet table replaced whole, one committed version at a time."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cumulus.plans import late, web
 from cumulus.plans.warehouse import Warehouse
 from cumulus.sources.schemas import WEB_EVENTS
+from cumulus.tables import PartitionedTable
 from test_golden import request
 
 END = dt.date(2023, 2, 3)
@@ -89,3 +90,24 @@ def test_first_request_after_the_first_days(spark, tmp_path):
     folder = write_tables(spark, tmp_path / "in", web_events=[request("1", dt.date(2023, 1, 20))])
     assert web.user_datelist_day(spark, folder, dt.date(2023, 1, 10)).count() == 0
     assert [r.dates_active for r in web.user_datelist_day(spark, folder, dt.date(2023, 1, 20)).collect()] == [[dt.date(2023, 1, 20)]]
+
+
+def test_snapshots_are_stored_without_shuffling_them(spark, tmp_path, monkeypatch):
+    """Only the short row per key is shuffled; what is written comes straight from it."""
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(5)]
+    activity = spark.createDataFrame([("a", days[1]), ("a", days[3]), ("b", days[2]), ("b", days[2])], "host string, day date")
+    plans, write = [], PartitionedTable.write_checked
+
+    def seen(table, df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(table, df)
+
+    monkeypatch.setattr(PartitionedTable, "write_checked", seen)
+    table = Warehouse(spark, str(tmp_path / "wh")).host_activity_datelist
+    web.datelist_backfill_job(table, activity, ["host"], "host_activity_datelist", days[4])
+    assert len(plans) == 1 and "Rebalance" not in plans[0].split("InMemoryRelation")[0]
+    got = {(r.host, r.date): r.host_activity_datelist for r in table.read().collect()}
+    assert got == {
+        ("a", days[1]): [days[1]], ("a", days[2]): [days[1]], ("a", days[3]): [days[3], days[1]],
+        ("a", days[4]): [days[3], days[1]], ("b", days[2]): [days[2]], ("b", days[3]): [days[2]], ("b", days[4]): [days[2]]}
+    assert table.has_partition(date=days[0])
