@@ -7,10 +7,13 @@ the next daily step still finds it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.plans.late import fingerprint
+from cumulus.plans.late import at_hand, fingerprint
 from cumulus.plans.warehouse import Warehouse, empty
 from cumulus.tables import PartitionedTable
 
@@ -30,25 +33,33 @@ def user_tables(wh: Warehouse) -> dict[str, PartitionedTable]:
     return tables if requests is None else {"web_events": requests} | tables
 
 
-def rows_by_part(rows: DataFrame, part, users: DataFrame) -> DataFrame:
+def marked(rows: DataFrame, users: DataFrame, few: bool) -> DataFrame:
+    """``rows`` with ``_erased``, true for those of ``users``; with ``few`` users they stay where they are."""
+    users = users.withColumn("_erased", F.lit(True))
+    return rows.join(F.broadcast(users) if few else users, "user_id", "left").withColumn(
+        "_erased", F.coalesce("_erased", F.lit(False)))
+
+
+def rows_by_part(rows: DataFrame, part, users: DataFrame, few: bool) -> DataFrame:
     """``(part, rows_erased, rows_left)`` of the parts that hold rows of ``users``.
 
-    Rows are counted by user first, so a user or the anonymous requests with a
-    large share of a table reach the join as one row per part.
+    For a join that shuffles, rows are counted by user first, so a user or the
+    anonymous requests with a large share of a table reach it as one row per part.
     """
-    by_user = rows.groupBy(part.cast("string").alias("part"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    marked = by_user.join(users.withColumn("_erased", F.lit(True)), "user_id", "left")
+    rows = rows.select(part.cast("string").alias("part"), "user_id", F.lit(1).cast("bigint").alias("n"))
+    if not few:
+        rows = rows.groupBy("part", "user_id").agg(F.sum("n").alias("n"))
     erased = F.when(F.col("_erased"), F.col("n")).otherwise(0)
-    return marked.groupBy("part").agg(
+    return marked(rows, users, few).groupBy("part").agg(
         F.sum(erased).alias("rows_erased"), F.sum(F.col("n") - erased).alias("rows_left")).where("rows_erased > 0")
 
 
-def report(wh: Warehouse, users: DataFrame) -> DataFrame:
+def report(wh: Warehouse, users: DataFrame, few: bool) -> DataFrame:
     """What erasing ``users`` removes from and leaves in each stored part."""
-    parts = [rows_by_part(t.read(), F.col(t.partition_by[0]), users).withColumn("table_name", F.lit(name))
+    parts = [rows_by_part(t.read(), F.col(t.partition_by[0]), users, few).withColumn("table_name", F.lit(name))
              for name, t in user_tables(wh).items()]
     if wh.unreadable_web_events.exists():
-        parts.append(rows_by_part(wh.unreadable_web_events.read(), F.lit("quarantine"), users)
+        parts.append(rows_by_part(wh.unreadable_web_events.read(), F.lit("quarantine"), users, few)
                      .withColumn("table_name", F.lit("web_events")))
     out = parts[0]
     for p in parts[1:]:
@@ -56,19 +67,26 @@ def report(wh: Warehouse, users: DataFrame) -> DataFrame:
     return out
 
 
-def partitions_with(table: PartitionedTable, users: DataFrame) -> list[dict]:
-    """The partitions that hold rows of ``users``."""
-    found = table.read().join(users, "user_id", "left_semi").select(*table.partition_by).distinct()
-    return [r.asDict() for r in found.collect()]
+def erase_from(table: PartitionedTable, users: DataFrame, few: bool) -> None:
+    """Write the partitions that hold rows of ``users`` again without them.
 
-
-def erase_from(table: PartitionedTable, users: DataFrame) -> None:
-    """Write the partitions that hold rows of ``users`` again without them."""
-    parts = partitions_with(table, users)
-    if parts:
-        first = table.partition_by[0]
-        rows = table.read().where(F.col(first).isin([p[first] for p in parts]))
-        table.write(rows.join(users, "user_id", "left_anti"), periods=parts)
+    Keys still hold when rows are left out.  With ``few`` users the other rows
+    stay in the order of their files, so they are written without a shuffle.
+    """
+    by = table.partition_by
+    found = marked(table.read().select("user_id", *by), users, few).groupBy(*by).agg(
+        F.bool_or("_erased").alias("_some"), F.bool_and("_erased").alias("_all")).where("_some").collect()
+    parts = [({c: r[c] for c in by}, r["_all"]) for r in found]
+    if not parts:
+        return
+    of = reduce(or_, [reduce(and_, [F.col(c) == F.lit(v) for c, v in p.items()]) for p, _ in parts])
+    left = marked(table.read().where(of), users, few).where("not _erased")
+    if few:
+        table.write_checked(left)
+        for part in (p for p, gone in parts if gone):
+            table.write_empty(**part)
+    else:
+        table.write(left, periods=[p for p, _ in parts])
 
 
 def erase_users(wh: Warehouse, users: DataFrame, request: str) -> DataFrame:
@@ -99,7 +117,8 @@ def erase_users(wh: Warehouse, users: DataFrame, request: str) -> DataFrame:
     period = {"request": request}
     if not wh.step_done(RUN, request, "planned"):
         wh.users_to_erase.write(users.withColumn("request", F.lit(request)), periods=[period])
-        planned = report(wh, wh.users_to_erase.read_partition(**period).select("user_id"))
+        listed = wh.users_to_erase.read_partition(**period).select("user_id")
+        planned = report(wh, listed, at_hand(listed))
         wh.erasures.write(planned.withColumn("request", F.lit(request)), periods=[period])
         wh.mark_step(RUN, request, same_users)
         wh.mark_step(RUN, request, "planned")
@@ -107,12 +126,13 @@ def erase_users(wh: Warehouse, users: DataFrame, request: str) -> DataFrame:
         raise ValueError(f"erasure {request} was started for other users")
     if not wh.step_done(RUN, request, "finished"):
         listed = wh.users_to_erase.read_partition(**period).select("user_id")
+        few = at_hand(listed)
         for table in user_tables(wh).values():
-            erase_from(table, listed)
+            erase_from(table, listed, few)
         unreadable = wh.unreadable_web_events
         if unreadable.exists() and not unreadable.read().join(listed, "user_id", "left_semi").isEmpty():
             unreadable.replace(unreadable.read().join(listed, "user_id", "left_anti"))
-        if not report(wh, listed).isEmpty():
+        if not report(wh, listed, few).isEmpty():
             raise RuntimeError(f"erasure {request}: rows of these users were written meanwhile; run it again")
         wh.users_to_erase.write(empty(wh.spark, wh.users_to_erase.schema), periods=[period])
         wh.mark_step(RUN, request, "finished")

@@ -22,6 +22,7 @@ from cumulus.plans.warehouse import Warehouse, read_date_partition
 from cumulus.tables import PartitionedTable
 
 RUN, CREDITS_RUN = "late_requests", "late_credits"
+MOST_AT_HAND = 2_000_000
 
 
 def store_activity(wh: Warehouse, events: DataFrame, devices: DataFrame, through: dt.date) -> None:
@@ -46,6 +47,11 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{n}-{int(total or 0) % 2**64:016x}"
 
 
+def at_hand(listed: DataFrame) -> bool:
+    """Whether ``listed`` has so few rows that every executor can hold them all."""
+    return listed.count() <= MOST_AT_HAND
+
+
 def _start(wh: Warehouse, run: str, batch: str) -> None:
     """Note the batch as begun, unless another one was left unfinished."""
     for other in wh.keys_run(run):
