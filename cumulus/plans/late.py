@@ -169,21 +169,29 @@ def correct_snapshots(table: PartitionedTable, rebuilt: DataFrame, first_late: D
     """Replace the snapshots of actors with late credits from their first late year on.
 
     ``first_late`` holds ``(actorid, first_year)``.  Returns the years written
-    again, those in which a rebuilt row differs from the stored one; so a
+    again, those in which the rebuilt rows differ from the stored ones; so a
     correction that stopped is completed, and a finished one writes nothing.
+    Rows are compared by the sum of their hashes per year, which moves none.
     """
+    first_late = F.broadcast(first_late) if at_hand(first_late) else first_late
     due = rebuilt.join(first_late, "actorid").where("current_year >= first_year").select(rebuilt.columns)
-    values = F.struct(*[c for c in rebuilt.columns if c not in ("actorid", "current_year")])
-    key = ["actorid", "current_year"]
-    now = due.select(*key, values.alias("_new")).join(table.read().select(*key, values.alias("_old")), key, "left")
-    years = sorted(r[0] for r in now.where(~F.col("_new").eqNullSafe(F.col("_old"))).select("current_year").distinct().collect())
+    stored = table.read().join(first_late, "actorid", "left")
+    late = F.coalesce(F.col("current_year") >= F.col("first_year"), F.lit(False))
+    new, old = _sums_by_year(due), _sums_by_year(stored.where(late).select(rebuilt.columns))
+    years = sorted(y for y in new if new[y] != old.get(y))
     if years:
         of = F.col("current_year").isin(years)
-        others = table.read().where(of).join(due.select(key), key, "left_anti")
-        table.write(others.unionByName(due.where(of)))
+        table.write(stored.where(of & ~late).select(rebuilt.columns).unionByName(due.where(of)))
     return years
 
 
+def _sums_by_year(snapshots: DataFrame) -> dict[int, tuple]:
+    """Rows and the sum of their hashes per year."""
+    whole = F.xxhash64(F.to_json(F.struct(*sorted(snapshots.columns)))).cast("decimal(38,0)")
+    found = snapshots.groupBy("current_year").agg(F.count(F.lit(1)).alias("n"), F.sum(whole).alias("total"))
+    return {r.current_year: (r.n, r.total) for r in found.collect()}
+
+
 def apply_late_credits(
     wh: Warehouse, late: DataFrame, earlier: DataFrame, through: int = A.LAST_YEAR, history_through: int = A.SCD_CUTOFF
 ) -> DataFrame:

@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cumulus.plans.late import apply_late_credits, store_actors
+from cumulus.plans.late import apply_late_credits, correct_snapshots, store_actors
 from cumulus.plans.warehouse import Warehouse
 from cumulus.sources.schemas import ACTOR_FILMS
-from cumulus.tables import VersionedTable
+from cumulus.tables import PartitionedTable, VersionedTable
 from test_late import files
 
 
@@ -71,3 +72,25 @@ def test_no_late_credits_and_no_early_ones(spark, tmp_path):
     store_actors(first, none, 2001, 2000)
     apply_late_credits(first, early, none, 2001, 2000)
     assert content(first) == before
+
+
+def test_stored_snapshots_are_not_shuffled_to_find_late_actors(spark, tmp_path, monkeypatch):
+    early, late = (spark.createDataFrame(x, ACTOR_FILMS) for x in made_up_credits())
+    wh, whole = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, str(tmp_path / "whole"))
+    store_actors(wh, early, 2001, 2000)
+    store_actors(whole, early.unionByName(late).where("actorid is not null"), 2001, 2000)
+    first_late = late.where("actorid is not null and year <= 2001").groupBy("actorid").agg(F.min("year").alias("first_year"))
+    plans, write = [], PartitionedTable.write
+
+    def seen(table, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(table, df, *args, **kwargs)
+
+    monkeypatch.setattr(PartitionedTable, "write", seen)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables that are too large to be sent around
+    try:
+        assert correct_snapshots(wh.actors, whole.actors.read(), first_late)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    assert content(wh)[0] == content(whole)[0]
