@@ -82,9 +82,7 @@ def erase_from(table: PartitionedTable, users: DataFrame, few: bool) -> None:
     of = reduce(or_, [reduce(and_, [F.col(c) == F.lit(v) for c, v in p.items()]) for p, _ in parts])
     left = marked(table.read().where(of), users, few).where("not _erased")
     if few:
-        table.write_checked(left)
-        for part in (p for p, gone in parts if gone):
-            table.write_empty(**part)
+        table.write(left, periods=[p for p, gone in parts if gone], checked=True)
     else:
         table.write(left, periods=[p for p, _ in parts])
 

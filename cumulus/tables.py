@@ -161,12 +161,19 @@ class PartitionedTable:
         return self._ordered(df)
 
     # -- writing -------------------------------------------------------------
-    def write(self, df: DataFrame, periods: Iterable[Mapping[str, object]] = ()) -> None:
+    def write(self, df: DataFrame, periods: Iterable[Mapping[str, object]] = (), checked: bool = False) -> None:
         """Replace the partitions present in ``df`` after checking its keys.
 
         Those of ``periods`` that have no row in ``df`` are replaced as well:
-        they are stored without rows, so that they count as written.
+        they are stored without rows, so that they count as written.  ``checked``
+        rows go through :meth:`write_checked`; ``periods`` then names only those
+        without rows.
         """
+        if checked:
+            self.write_checked(df)
+            for period in periods:
+                self.write_empty(**period)
+            return
         # Rebalancing on the partition columns gives each partition a few
         # right-sized files instead of one small file per task; adaptive
         # execution splits a partition that is too large for one task.

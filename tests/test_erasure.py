@@ -102,3 +102,21 @@ def test_nobody_and_nothing_stored(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     assert erase_users(wh, ids(spark, [7]), "a").isEmpty()
     assert erase_users(wh, ids(spark, []), "b").isEmpty()
+
+
+def test_rows_that_stay_are_not_shuffled(spark, tmp_path, monkeypatch):
+    wh = stored(spark, tmp_path / "all", REQUESTS)
+    plans, write = {}, PartitionedTable.write_checked
+
+    def seen(table, df):
+        plans[table.path] = df._jdf.queryExecution().executedPlan().toString()
+        write(table, df)
+
+    monkeypatch.setattr(PartitionedTable, "write_checked", seen)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables that are too large to be sent around
+    try:
+        erase_users(wh, ids(spark, GONE), "first")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for table in (wh.web_events.in_force(), wh.users_cumulated, wh.user_devices_cumulated, wh.array_metrics):
+        assert "SortMergeJoin" not in plans[table.path] and "hashpartitioning" not in plans[table.path]
